@@ -1,45 +1,66 @@
 """User-defined functions: the few per-row rules Spark has no built-in for.
 
-All are Arrow-batched pandas UDFs. They are defined at import time without a
-session and shipped to executors by value, so workers need no copy of this
-package on their path.
+All are Arrow-batched pandas UDFs. Each is built by a factory so the Python
+function is a closure: it is shipped to executors by value and workers need
+no copy of this package on their path.
 """
 
-from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _celsius_udf():
+    import pandas as pd
 
+    def convert(value: pd.Series, unit: pd.Series) -> pd.Series:
+        converted = (value - 32) * 5 / 9
+        return converted.where(unit == "F", value)
 
-@F.pandas_udf("double")
-def fahrenheit_to_celsius(value: pd.Series, unit: pd.Series) -> pd.Series:
+    return F.pandas_udf(convert, T.DoubleType())
+
+
+def fahrenheit_to_celsius(value: Column, unit: Column) -> Column:
     """Celsius value of a reading: ``(value - 32) * 5 / 9`` when its unit is F."""
-    converted = (value - 32) * 5 / 9
-    return converted.where(unit == "F", value)
+    return _celsius_udf()(value, unit)
+
+
+def _weighted_mean_udf():
+    import pandas as pd
+
+    def wmean(value: pd.Series, weight: pd.Series) -> float:
+        total = weight.sum()
+        if total == 0:
+            return float("nan")
+        return float((value * weight).sum() / total)
+
+    return F.pandas_udf(wmean, T.DoubleType())
+
+
+def weighted_mean(value: str, weight: str) -> Column:
+    """Grouped aggregate: ``sum(value * weight) / sum(weight)`` of one group."""
+    return _weighted_mean_udf()(F.col(value), F.col(weight))
+
 
+def _text_udf(casefold: bool):
+    import pandas as pd
 
-@F.pandas_udf("double")
-def weighted_mean(value: pd.Series, weight: pd.Series) -> float:
-    """Weighted mean ``sum(value * weight) / sum(weight)`` of one group."""
-    total = weight.sum()
-    if total == 0:
-        return float("nan")
-    return float((value * weight).sum() / total)
+    def normalise(text: pd.Series) -> pd.Series:
+        import unicodedata
 
+        if casefold:
+            return text.map(lambda s: unicodedata.normalize("NFKC", s).casefold(), na_action="ignore")
+        return text.map(lambda s: unicodedata.normalize("NFKC", s), na_action="ignore")
 
-def _nfkc(text: str | None) -> str | None:
-    return None if text is None else unicodedata.normalize("NFKC", text)
+    return F.pandas_udf(normalise, T.StringType())
 
 
-@F.pandas_udf("string")
-def nfkc(text: pd.Series) -> pd.Series:
+def nfkc(text: Column) -> Column:
     """Unicode compatibility normalisation (NFKC): full-width letters become ASCII."""
-    return text.map(_nfkc, na_action="ignore")
+    return _text_udf(False)(text)
 
 
-@F.pandas_udf("string")
-def nfkc_casefold(text: pd.Series) -> pd.Series:
+def nfkc_casefold(text: Column) -> Column:
     """NFKC followed by Unicode case folding, for case- and width-blind matching."""
-    return text.map(lambda s: unicodedata.normalize("NFKC", s).casefold(), na_action="ignore")
+    return _text_udf(True)(text)
