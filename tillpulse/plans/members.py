@@ -104,6 +104,18 @@ def member_hash_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.where(keep).select("member_id", "tier", "home_store_id")
 
 
+def member_receipt_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each member's receipt ids in (opened_at, receipt_id) order, built by a
+    partial (map-side) collect and one sort of the member's list."""
+    t = Tables(spark, base_dir)
+    r = _member_receipts(t).select("member_id", "receipt_id", "opened_at")
+    agg = r.groupBy("member_id").agg(
+        F.array_sort(F.collect_list(F.struct("opened_at", "receipt_id"))).alias("_l"),
+        F.count(F.lit(1)).alias("n"), F.min("opened_at").alias("first_at"), F.max("opened_at").alias("last_at"))
+    return agg.select("member_id", F.transform("_l", lambda x: x["receipt_id"]).alias("receipt_ids"),
+                      "n", "first_at", "last_at")
+
+
 def _spend(t: Tables) -> DataFrame:
     return _member_receipts(t).groupBy("member_id").agg(
         F.max("opened_at").alias("last_at"), F.count(F.lit(1)).alias("frequency"),

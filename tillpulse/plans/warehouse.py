@@ -276,21 +276,46 @@ def publish_summary(summary: DataFrame) -> DataFrame:
                           F.col("max_total").cast("double").alias("max_total"), "last_ingested_at")
 
 
-def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the receipt loads day by day (UTC date of ingested_at), folding each
-    day's batch into the stored summary, and return the final summary."""
-    t = Tables(spark, base_dir)
-    receipts = t.receipts.withColumn("_load", F.to_date("ingested_at"))
-    days = [r["_load"] for r in receipts.select("_load").distinct().orderBy("_load").collect()]
-    root = fresh_dir(spark, "daily_store_refresh")
+def batch_deltas(receipts: DataFrame, stores: DataFrame, load_col: str = "_load") -> DataFrame:
+    """Summary rows of every load batch at once; each batch's rows depend only on
+    that batch, so all batches are summarised in one parallel pass."""
+    r = non_void(receipts.dropDuplicates([load_col, "receipt_id"])) \
+        .join(stores.select("store_id", "timezone"), "store_id") \
+        .withColumn("business_date", local_date("opened_at"))
+    return r.groupBy(load_col, *SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("total"),
+        F.min("total_amount").alias("min_total"), F.max("total_amount").alias("max_total"),
+        F.max("ingested_at").alias("last_ingested_at"))
+
+
+def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFrame, root: str) -> DataFrame:
+    """Fold the receipt loads into the summary one ingestion day (UTC) at a time.
+
+    Version ``v<i>`` of the summary is written from version ``v<i-1>`` and day
+    ``i``'s batch, so any version can be rebuilt and none is overwritten while
+    it is read. Returns the last version.
+    """
+    loads = receipts.withColumn("_load", F.to_date("ingested_at"))
+    batch_deltas(loads, stores).write.mode("overwrite").partitionBy("_load").parquet(f"{root}/deltas")
+    deltas = spark.read.parquet(f"{root}/deltas")
+    days = [r["_load"] for r in deltas.select("_load").distinct().orderBy("_load").collect()]
     path = None
-    stores = t.stores
     for i, day in enumerate(days):
-        batch = receipts.where(F.col("_load") == F.lit(day)).drop("_load")
-        path = refresh_summary(spark, path, batch, stores, f"{root}/v{i:05d}")
+        delta = deltas.where(F.col("_load") == F.lit(day)).drop("_load")
+        prev = spark.read.parquet(path) if path else None
+        nxt = f"{root}/summary/v{i:05d}"
+        fold_summary(prev, delta).coalesce(1).write.mode("overwrite").parquet(nxt)
+        path = nxt
     if path is None:
-        return publish_summary(fold_summary(None, summarize_batch(t.receipts.limit(0), stores)))
-    return publish_summary(spark.read.parquet(path))
+        return fold_summary(None, summarize_batch(receipts.limit(0), stores))
+    return spark.read.parquet(path)
+
+
+def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the daily store takings summary current by folding in each day's loads."""
+    t = Tables(spark, base_dir)
+    summary = replay_daily_loads(spark, t.receipts, t.stores, fresh_dir(spark, "daily_store_refresh"))
+    return publish_summary(summary)
 
 
 # --- layered refine flow ---------------------------------------------------------
