@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from tillpulse.operators.cleaning import distinct_receipts, non_void
 from tillpulse.operators.graph import connected_components, forest_roots
 from tillpulse.operators.ranking import positions, tile
+from tillpulse.operators.series import previous_rows, running_sum
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
 
@@ -164,26 +165,37 @@ def member_spend_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _day(ts: str = "opened_at"):
+    return F.date_trunc("day", F.col(ts))
+
+
 def member_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running total and three-receipt moving average, computed in daily slices
+    of each member's history so a very active card is spread over many tasks."""
     t = Tables(spark, base_dir)
-    r = _member_receipts(t).select("member_id", "receipt_id", "opened_at",
-                                   F.col("total_amount").alias("_amt"))
-    w = Window.partitionBy("member_id").orderBy("opened_at", "receipt_id")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last3 = w.rowsBetween(-2, Window.currentRow)
+    r = _member_receipts(t).select("member_id", "receipt_id", "opened_at", F.col("total_amount").alias("_amt"))
+    keys, order = ["member_id"], ["opened_at", "receipt_id"]
+    r = running_sum(r, keys, order, _day(), F.col("_amt"), "_run")
+    r = previous_rows(r, keys, order, _day(), ["_amt"], 2, "_prev")
+    prev_sum = F.aggregate("_prev", F.lit(0).cast("decimal(20,2)"), lambda acc, x: (acc + x["_amt"]).cast("decimal(20,2)"))
+    avg3 = (F.col("_amt") + prev_sum) / (F.size("_prev") + 1)
     return r.select("member_id", "receipt_id", "opened_at", F.col("_amt").cast("double").alias("total_amount"),
-                    F.sum("_amt").over(run).cast("double").alias("running_total"),
-                    F.avg("_amt").over(last3).cast("double").alias("moving_avg_3"))
+                    F.col("_run").cast("double").alias("running_total"), avg3.cast("double").alias("moving_avg_3"))
 
 
 def member_shopping_trips(spark: SparkSession, base_dir: str, gap_hours: int = 2) -> DataFrame:
-    """Sessionise each member's receipts: a pause longer than ``gap_hours`` starts a trip."""
+    """Sessionise each member's receipts: a pause longer than ``gap_hours`` starts a trip.
+
+    The previous receipt and the running trip count come from daily slices,
+    then trips are aggregated (partially, map-side) by (member, trip)."""
     t = Tables(spark, base_dir)
     r = _member_receipts(t).select("member_id", "receipt_id", "opened_at", "store_id")
-    w = Window.partitionBy("member_id").orderBy("opened_at", "receipt_id")
-    gap = F.unix_micros("opened_at") - F.unix_micros(F.lag("opened_at").over(w))
-    starts = r.withColumn("_new", F.when(gap.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
-    trips = starts.withColumn("trip_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    keys, order = ["member_id"], ["opened_at", "receipt_id"]
+    r = previous_rows(r, keys, order, _day(), ["opened_at"], 1, "_prev")
+    prev_at = F.try_element_at("_prev", F.lit(1))["opened_at"]
+    gap = F.unix_micros("opened_at") - F.unix_micros(prev_at)
+    r = r.withColumn("_new", F.when(prev_at.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
+    trips = running_sum(r, keys, order, _day(), F.col("_new"), "trip_no")
     return trips.groupBy("member_id", "trip_no").agg(
         F.min("opened_at").alias("started_at"), F.max("opened_at").alias("ended_at"),
         F.count(F.lit(1)).alias("receipts"), F.count_distinct("store_id").alias("stores"),

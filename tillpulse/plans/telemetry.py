@@ -17,6 +17,7 @@ from tillpulse.operators.cleaning import (
     non_void, normalized_metric, payload_is_object, to_celsius,
 )
 from tillpulse.operators.joins import skew_safe_join
+from tillpulse.operators.series import last_non_null, previous_rows, trailing_window
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
 
@@ -145,11 +146,22 @@ def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 _SERIES_ORDER = ("event_ts", "seq", "msg_id")
 
 
+def _hour(ts: str = "event_ts"):
+    return F.date_trunc("hour", F.col(ts))
+
+
 def reading_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _clean(Tables(spark, base_dir))
-    w = Window.partitionBy("device_id", "metric").orderBy(*_SERIES_ORDER)
-    prev = F.lag("value").over(w)
-    nxt = F.lead("event_ts").over(w)
+    """Previous value and time to the next reading, per device and metric.
+
+    Neighbours are found inside hourly slices of each series and across slice
+    edges from per-slice summaries, so a busy device is spread over many tasks.
+    """
+    r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value", "seq")
+    keys, order = ["device_id", "metric"], list(_SERIES_ORDER)
+    r = previous_rows(r, keys, order, _hour(), ["value"], 1, "_prev")
+    r = previous_rows(r, keys, order, _hour(), ["event_ts"], 1, "_next", descending=True)
+    prev = F.try_element_at("_prev", F.lit(1))["value"]
+    nxt = F.try_element_at("_next", F.lit(1))["event_ts"]
     return r.select("msg_id", "device_id", "metric", "event_ts", "value", prev.alias("prev_value"),
                     (F.col("value") - prev).alias("delta"),
                     ((F.unix_micros(nxt) - F.unix_micros("event_ts")) / 1_000_000).cast("double").alias("gap_next_s"))
@@ -161,18 +173,15 @@ def reading_forward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     r = raw.withColumn("metric", normalized_metric()).where(F.col("metric").isNotNull() & F.col("event_ts").isNotNull())
     r = first_delivery(r.select("msg_id", "device_id", "metric", "value", "event_ts", "enqueued_ts", "seq"))
     good = F.when(F.col("value").isNotNull() & (F.col("value") != SENTINEL_VALUE), F.col("value"))
-    w = Window.partitionBy("device_id", "metric").orderBy(*_SERIES_ORDER) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return r.select("msg_id", "device_id", "metric", "event_ts", "value",
-                    F.last(good, ignorenulls=True).over(w).alias("filled_value"))
+    r = last_non_null(r, ["device_id", "metric"], list(_SERIES_ORDER), _hour(), good, "filled_value")
+    return r.select("msg_id", "device_id", "metric", "event_ts", "value", "filled_value")
 
 
 def device_trailing_24h(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _clean(Tables(spark, base_dir)).withColumn("_us", F.unix_micros("event_ts"))
-    day = 86_400_000_000
-    w = Window.partitionBy("device_id", "metric").orderBy("_us").rangeBetween(-(day - 1), 0)
-    return r.select("msg_id", "device_id", "metric", "event_ts",
-                    F.count(F.lit(1)).over(w).alias("n_24h"), F.avg("value").over(w).alias("avg_24h"))
+    r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value")
+    out = trailing_window(r, ["device_id", "metric"], "event_ts", 86_400_000_000,
+                          {"n_24h": F.count(F.lit(1)), "avg_24h": F.avg("value")})
+    return out.select("msg_id", "device_id", "metric", "event_ts", "n_24h", "avg_24h")
 
 
 def message_loss_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,8 +222,8 @@ def cold_chain_minutes(spark: SparkSession, base_dir: str, cap_minutes: float =
     dev = t.devices.where(F.col("min_ok").isNotNull() | F.col("max_ok").isNotNull()) \
         .select("device_id", "min_ok", "max_ok")
     r = _clean(t).where(F.col("metric") == "temperature").join(dev, "device_id")
-    w = Window.partitionBy("device_id").orderBy(*_SERIES_ORDER)
-    gap_min = (F.unix_micros(F.lead("event_ts").over(w)) - F.unix_micros("event_ts")) / 60_000_000
+    r = previous_rows(r, ["device_id"], list(_SERIES_ORDER), _hour(), ["event_ts"], 1, "_next", descending=True)
+    gap_min = (F.unix_micros(F.try_element_at("_next", F.lit(1))["event_ts"]) - F.unix_micros("event_ts")) / 60_000_000
     r = r.withColumn("_cover", F.least(gap_min, F.lit(cap_minutes))).withColumn("_out", out_of_range())
     return r.groupBy("device_id", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
