@@ -19,20 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def left_join_nullable(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
-    """Left outer join on one nullable key; null-key rows bypass the shuffle.
-
-    The right side must have at most one row per key (a lookup table).
-    Columns of ``right`` other than the key are appended, null when unmatched.
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
+                       spread: int = 64) -> DataFrame:
+    """Left outer join on one nullable key without a hot null partition.
+
+    Rows with a null key can never match, but a plain shuffle join would hash
+    them all to one task. Here the join is on (key, salt): the salt is 0 on
+    the right and for non-null left keys, and a hash of the row for null left
+    keys, which spreads them over ``spread`` partitions; they stay unmatched
+    and are padded with nulls. ``right`` must have at most one row per key.
     """
     right_key = right_key or key
-    extra = [c for c in right.columns if c != right_key]
-    keyed = left.where(F.col(key).isNotNull())
-    nulls = left.where(F.col(key).isNull())
-    cond = keyed[key] == right[right_key]
-    joined = keyed.join(right, cond, "left").drop(right[right_key])
-    padded = nulls.select(*nulls.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra])
-    return joined.unionByName(padded)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted = left.withColumn("_salt", F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)))
+    r = right.withColumn("_rsalt", F.lit(0))
+    cond = (salted[key] == r[right_key]) & (salted["_salt"] == r["_rsalt"])
+    out = salted.join(r, cond, "left").drop("_salt", "_rsalt")
+    return out.drop(r[right_key]) if right_key != key else out.drop(r[right_key])
 
 
 def skew_safe_join(
@@ -54,10 +57,9 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = big.agg(F.count(F.lit(1)).alias("_total"))
+    total = big.agg(F.count(F.lit(1))).scalar()
     heavy = (
-        counts.crossJoin(total)
-        .where(F.col("count") > F.col("_total") * heavy_share)
+        counts.where(F.col("count") > total * heavy_share)
         .select(F.col(key).alias("_hk"), F.lit(salts).alias("_n"))
     )
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])

@@ -25,7 +25,7 @@ Q2 = ("2025-04-01 00:00:00", "2025-07-01 00:00:00")
 
 
 def _member_receipts(t: Tables) -> DataFrame:
-    return non_void(distinct_receipts(t.receipts)).where(F.col("member_id").isNotNull())
+    return distinct_receipts(non_void(t.receipts).where(F.col("member_id").isNotNull()))
 
 
 def _buyers(t: Tables, period: tuple[str, str]) -> DataFrame:
@@ -92,7 +92,7 @@ def member_largest_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def receipts_with_members(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = distinct_receipts(t.receipts).where(F.col("member_id").isNotNull()) \
+    r = distinct_receipts(t.receipts.where(F.col("member_id").isNotNull())) \
         .select("receipt_id", "store_id", "opened_at", "member_id")
     return r.join(t.members.select("member_id", "tier", "full_name"), "member_id") \
         .select("receipt_id", "store_id", "opened_at", "member_id", "tier", "full_name")

@@ -22,8 +22,15 @@ from tillpulse.session import fresh_dir, prepare
 from tillpulse.sources.tables import Tables, load_table
 
 
-def _receipts(t: Tables) -> DataFrame:
-    return distinct_receipts(t.receipts)
+def _receipts(t: Tables, where=None) -> DataFrame:
+    """Distinct receipts, optionally filtered. The filter runs before the
+    deduplication (copies of a receipt are identical), so it reaches the scan."""
+    r = t.receipts if where is None else t.receipts.where(where)
+    return distinct_receipts(r)
+
+
+NON_VOID = F.col("status") != "VOID"
+COMPLETED = F.col("status") == "COMPLETED"
 
 
 def _lines(t: Tables) -> DataFrame:
@@ -50,7 +57,7 @@ def revenue_report(spark: SparkSession, input_dir: str) -> DataFrame:
         _lines(t).groupBy("receipt_id")
         .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(line_value()).alias("value"))
     )
-    receipts = non_void(_receipts(t)).select("receipt_id", "store_id", "opened_at")
+    receipts = _receipts(t, NON_VOID).select("receipt_id", "store_id", "opened_at")
     stores = t.stores.select("store_id", "region_name", "country", "timezone")
     joined = per_receipt.join(receipts, "receipt_id").join(stores, "store_id")
     return (
@@ -77,7 +84,7 @@ def store_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = non_void(_receipts(t)).join(t.stores.select("store_id", "region_name"), "store_id")
+    r = _receipts(t, NON_VOID).join(t.stores.select("store_id", "region_name"), "store_id")
     return (
         r.rollup("region_name", "store_id")
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").cast("double").alias("total"),
@@ -88,7 +95,7 @@ def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = _receipts(t).where(F.col("status") == "COMPLETED")
+    r = _receipts(t, COMPLETED)
     return (
         r.cube("channel", "pay_method")
         .agg(F.grouping("channel").cast("int").alias("g_channel"),
@@ -112,7 +119,7 @@ def receipt_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = non_void(_receipts(t)).select("receipt_id", "store_id", "member_id", "pos_no")
+    r = _receipts(t, NON_VOID).select("receipt_id", "store_id", "member_id", "pos_no")
     per_store = r.groupBy("store_id").agg(F.count_distinct("member_id").alias("members"),
                                           F.count_distinct("pos_no").alias("tills"))
     products = (
@@ -128,7 +135,7 @@ def approx_daily_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded-memory daily shopper estimate: HyperLogLog++ distinct members and
     a quantile sketch for the median till total."""
     t = Tables(spark, base_dir)
-    r = non_void(_receipts(t))
+    r = _receipts(t, NON_VOID)
     return (
         r.groupBy("store_id", F.to_date("opened_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("receipts"),
@@ -157,7 +164,7 @@ def repeated_line_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_receipt_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = non_void(_receipts(t)).join(t.stores.select("store_id", "timezone"), "store_id") \
+    r = _receipts(t, NON_VOID).join(t.stores.select("store_id", "timezone"), "store_id") \
         .withColumn("business_date", local_date("opened_at")) \
         .withColumn("load_date", F.to_date("ingested_at"))
     late = r.where(F.col("load_date") > F.date_add("business_date", 1))
@@ -234,7 +241,7 @@ def receipt_size_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def instalment_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per instalment; cents are split evenly and the remainder goes on the first."""
     t = Tables(spark, base_dir)
-    r = _receipts(t).where((F.col("status") == "COMPLETED") & (F.col("installments") >= 2)) \
+    r = _receipts(t, COMPLETED & (F.col("installments") >= 2)) \
         .join(t.stores.select("store_id", "timezone"), "store_id")
     r = r.select("receipt_id", local_date("opened_at").alias("_d"), F.col("installments").alias("k"),
                  (F.col("total_amount") * 100).cast("decimal(20,0)").alias("c"))
@@ -284,7 +291,7 @@ RECEIPT_BANDS = [(0.0, 5.0), (5.0, 20.0), (20.0, 50.0), (50.0, 100.0), (100.0, 5
 def receipt_amount_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     bands = spark.createDataFrame(RECEIPT_BANDS, "band_lo double, band_hi double")
-    r = non_void(_receipts(t)).select("receipt_id", F.col("total_amount"))
+    r = _receipts(t, NON_VOID).select("receipt_id", F.col("total_amount"))
     matched = band_join(r, bands, F.col("total_amount").cast("double"))
     agg = matched.groupBy("band_lo").agg(F.count(F.lit(1)).alias("receipts"),
                                          F.sum("total_amount").alias("_total"))
@@ -330,7 +337,7 @@ def _product_revenue(t: Tables, receipts: DataFrame) -> DataFrame:
 def top_brand_stores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-step ranking: the five leading brands, then each brand's three leading stores."""
     t = Tables(spark, base_dir)
-    lines = _product_revenue(t, non_void(_receipts(t)).select("receipt_id", "store_id")) \
+    lines = _product_revenue(t, _receipts(t, NON_VOID).select("receipt_id", "store_id")) \
         .join(t.products.where(F.col("brand").isNotNull()).select("product_id", "brand"), "product_id")
     by_store = lines.groupBy("brand", "store_id").agg(F.sum("value").alias("rev"))
     brands = by_store.groupBy("brand").agg(F.sum("rev").alias("brand_rev"))
@@ -354,7 +361,7 @@ def top_receipts_page(spark: SparkSession, base_dir: str, skip: int = 10, take:
 
 def top_products_per_store(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = _receipts(t).where(F.col("status") == "COMPLETED").select("receipt_id", "store_id")
+    r = _receipts(t, COMPLETED).select("receipt_id", "store_id")
     sold = _product_revenue(t, r).groupBy("store_id", "product_id").agg(F.sum("qty").cast("double").alias("qty_sold"))
     w = Window.partitionBy("store_id").orderBy(F.desc("qty_sold"))
     return sold.withColumn("rnk", F.rank().over(w)).where(F.col("rnk") <= k) \
@@ -363,7 +370,7 @@ def top_products_per_store(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 
 def product_rank_in_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    rev = _product_revenue(t, non_void(_receipts(t)).select("receipt_id")) \
+    rev = _product_revenue(t, _receipts(t, NON_VOID).select("receipt_id")) \
         .groupBy("product_id").agg(F.sum("value").alias("_rev"))
     p = t.products.select("product_id", "category_id").join(rev, "product_id", "left") \
         .withColumn("revenue", F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)))
@@ -405,10 +412,10 @@ def basket_pairs(spark: SparkSession, base_dir: str, min_baskets: int = 20) -> D
     pairs are then formed only inside each basket.
     """
     t = Tables(spark, base_dir)
-    done = _receipts(t).where(F.col("status") == "COMPLETED").select("receipt_id")
+    done = _receipts(t, COMPLETED).select("receipt_id")
     items = _lines(t).where(F.col("product_id").isNotNull()).select("receipt_id", "product_id") \
         .join(done, "receipt_id").distinct()
-    n_baskets = items.agg(F.count_distinct("receipt_id").alias("B"))
+    n_baskets = items.agg(F.count_distinct("receipt_id")).scalar()
     holding = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("h"))
     frequent = holding.where(F.col("h") >= min_baskets)
     kept = items.join(frequent.select("product_id"), "product_id")
@@ -419,7 +426,7 @@ def basket_pairs(spark: SparkSession, base_dir: str, min_baskets: int = 20) -> D
         .where(F.col("baskets") >= min_baskets)
     ha = frequent.select(F.col("product_id").alias("product_a"), F.col("h").alias("ha"))
     hb = frequent.select(F.col("product_id").alias("product_b"), F.col("h").alias("hb"))
-    j = pairs.join(ha, "product_a").join(hb, "product_b").crossJoin(n_baskets)
+    j = pairs.join(ha, "product_a").join(hb, "product_b").withColumn("B", n_baskets)
     support = F.col("baskets") / F.col("B")
     return j.select(
         "product_a", "product_b", "baskets", support.alias("support"),
@@ -430,7 +437,7 @@ def basket_pairs(spark: SparkSession, base_dir: str, min_baskets: int = 20) -> D
 
 def brand_share_top_n(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     t = Tables(spark, base_dir)
-    lines = _product_revenue(t, non_void(_receipts(t)).select("receipt_id")) \
+    lines = _product_revenue(t, _receipts(t, NON_VOID).select("receipt_id")) \
         .join(t.products.select("product_id", "category_id", "brand"), "product_id")
     by_brand = lines.groupBy("category_id", F.coalesce("brand", F.lit("(none)")).alias("brand")) \
         .agg(F.sum("value").alias("rev"))
@@ -450,7 +457,7 @@ def brand_share_top_n(spark: SparkSession, base_dir: str, n: int = 3) -> DataFra
 
 def store_period_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = non_void(_receipts(t)).join(t.stores.select("store_id", "timezone"), "store_id") \
+    r = _receipts(t, NON_VOID).join(t.stores.select("store_id", "timezone"), "store_id") \
         .withColumn("month", month_start(local_date("opened_at")))
     m = r.groupBy("store_id", "month").agg(F.sum("total_amount").alias("_rev"))
     ytd_w = Window.partitionBy("store_id", F.year("month")).orderBy("month") \
@@ -466,7 +473,7 @@ def store_period_compare(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discount_response(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    done = _receipts(t).where(F.col("status") == "COMPLETED").select("receipt_id")
+    done = _receipts(t, COMPLETED).select("receipt_id")
     lines = _lines(t).where((F.col("qty") > 0) & (F.col("unit_price") != 0)).join(done, "receipt_id") \
         .join(t.products.select("product_id", "category_id"), "product_id")
     x = (F.coalesce(F.col("discount"), F.lit(0)) / (F.col("qty") * F.col("unit_price"))).cast("double")
@@ -483,14 +490,13 @@ def discount_response(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_channel_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every store against every channel seen in receipts, zero-filled.
 
-    The channel list is one aggregated row (a handful of values); each store
+    The channel list is a scalar subquery (a handful of values); each store
     row expands it, then the counts are left-joined on (store, channel).
     """
     t = Tables(spark, base_dir)
     r = _receipts(t)
-    channels = r.agg(F.array_sort(F.collect_set("channel")).alias("_channels"))
-    grid = t.stores.select("store_id").join(F.broadcast(channels), how="inner") \
-        .select("store_id", F.explode("_channels").alias("channel"))
+    channels = r.agg(F.array_sort(F.collect_set("channel"))).scalar()
+    grid = t.stores.select("store_id", F.explode(channels).alias("channel"))
     counts = non_void(r).groupBy("store_id", "channel").agg(F.count(F.lit(1)).alias("_n"))
     return grid.join(counts, ["store_id", "channel"], "left") \
         .select("store_id", "channel", F.coalesce("_n", F.lit(0)).cast("long").alias("receipts"))

@@ -235,7 +235,7 @@ def traffic_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     visits = _clean(t).where(F.col("metric") == "people_count") \
         .join(t.devices.select("device_id", "store_id"), "device_id") \
         .groupBy("store_id", F.date_trunc("hour", "event_ts").alias("hour")).agg(F.sum("value").alias("_v"))
-    sales = non_void(distinct_receipts(t.receipts)) \
+    sales = distinct_receipts(non_void(t.receipts)) \
         .groupBy("store_id", F.date_trunc("hour", "opened_at").alias("hour")).agg(F.count(F.lit(1)).alias("_r"))
     j = visits.join(sales, ["store_id", "hour"], "full_outer")
     v = F.coalesce("_v", F.lit(0.0)).cast("double")

@@ -245,7 +245,7 @@ SUMMARY_KEYS = ["store_id", "business_date"]
 
 def summarize_batch(receipts: DataFrame, stores: DataFrame) -> DataFrame:
     """Summary rows of one batch of receipts (copies inside the batch count once)."""
-    r = non_void(distinct_receipts(receipts)).join(stores.select("store_id", "timezone"), "store_id") \
+    r = distinct_receipts(non_void(receipts)).join(stores.select("store_id", "timezone"), "store_id") \
         .withColumn("business_date", local_date("opened_at"))
     return r.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("total"),
