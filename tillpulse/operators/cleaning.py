@@ -28,8 +28,13 @@ def non_void(receipts: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line row; lines that differ in any column all stay."""
-    return lines.distinct()
+    """One row per distinct line row; lines that differ in any column all stay.
+
+    Rows are hash-partitioned by receipt_id first: equal rows share a
+    receipt_id, so the deduplication needs no second shuffle, and later
+    per-receipt aggregates and joins on receipt_id reuse the partitioning.
+    """
+    return lines.repartition("receipt_id").distinct()
 
 
 def line_value(qty: str = "qty", price: str = "unit_price", discount: str = "discount") -> Column:

@@ -29,8 +29,8 @@ def _receipts(t: Tables, where=None) -> DataFrame:
     return distinct_receipts(r)
 
 
-NON_VOID = F.col("status") != "VOID"
-COMPLETED = F.col("status") == "COMPLETED"
+NON_VOID = "status <> 'VOID'"
+COMPLETED = "status = 'COMPLETED'"
 
 
 def _lines(t: Tables) -> DataFrame:
@@ -241,7 +241,7 @@ def receipt_size_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def instalment_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per instalment; cents are split evenly and the remainder goes on the first."""
     t = Tables(spark, base_dir)
-    r = _receipts(t, COMPLETED & (F.col("installments") >= 2)) \
+    r = _receipts(t, f"{COMPLETED} AND installments >= 2") \
         .join(t.stores.select("store_id", "timezone"), "store_id")
     r = r.select("receipt_id", local_date("opened_at").alias("_d"), F.col("installments").alias("k"),
                  (F.col("total_amount") * 100).cast("decimal(20,0)").alias("c"))
