@@ -69,15 +69,18 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     return with_metric.withColumn("reason", reading_problem(F.col("metric_norm")))
 
 
-def good_readings(raw: DataFrame) -> DataFrame:
-    """Clean messages, metric normalised, payload fields bat, rssi and gw parsed; not deduplicated."""
+def good_readings(raw: DataFrame, payload_fields: bool = True) -> DataFrame:
+    """Clean messages with the metric normalised; not deduplicated.
+
+    With ``payload_fields`` the payload's bat, rssi and gw are parsed too.
+    """
     checked = validate_readings(raw).where(F.col("reason").isNull())
-    parsed = F.from_json(F.col("payload"), PAYLOAD_DDL)
-    return checked.select(
-        "msg_id", "device_id", F.col("metric_norm").alias("metric"), "value", "unit",
-        "event_ts", "enqueued_ts", "seq",
-        parsed["bat"].alias("bat"), parsed["rssi"].alias("rssi"), parsed["gw"].alias("gw"),
-    )
+    cols = ["msg_id", "device_id", F.col("metric_norm").alias("metric"), "value", "unit",
+            "event_ts", "enqueued_ts", "seq"]
+    if payload_fields:
+        parsed = F.from_json(F.col("payload"), PAYLOAD_DDL)
+        cols += [parsed["bat"].alias("bat"), parsed["rssi"].alias("rssi"), parsed["gw"].alias("gw")]
+    return checked.select(*cols)
 
 
 def first_delivery(df: DataFrame, key: str = "msg_id", order: str = "enqueued_ts") -> DataFrame:
@@ -91,9 +94,13 @@ def first_delivery(df: DataFrame, key: str = "msg_id", order: str = "enqueued_ts
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Validated, deduplicated sensor readings: one row per msg_id, first delivery kept."""
-    return first_delivery(good_readings(raw))
+def clean_readings(raw: DataFrame, payload_fields: bool = False) -> DataFrame:
+    """Validated, deduplicated sensor readings: one row per msg_id, first delivery kept.
+
+    Payload fields are parsed only when asked for, so jobs that do not need
+    them neither parse nor shuffle them.
+    """
+    return first_delivery(good_readings(raw, payload_fields))
 
 
 def to_celsius(value: str = "value", unit: str = "unit") -> Column:

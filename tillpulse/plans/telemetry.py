@@ -17,7 +17,7 @@ from tillpulse.operators.cleaning import (
     non_void, normalized_metric, payload_is_object, to_celsius,
 )
 from tillpulse.operators.joins import skew_safe_join
-from tillpulse.operators.series import last_non_null, previous_rows, trailing_window
+from tillpulse.operators.series import last_non_null, neighbours, trailing_window
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
 
@@ -158,10 +158,9 @@ def reading_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value", "seq")
     keys, order = ["device_id", "metric"], list(_SERIES_ORDER)
-    r = previous_rows(r, keys, order, _hour(), ["value"], 1, "_prev")
-    r = previous_rows(r, keys, order, _hour(), ["event_ts"], 1, "_next", descending=True)
-    prev = F.try_element_at("_prev", F.lit(1))["value"]
-    nxt = F.try_element_at("_next", F.lit(1))["event_ts"]
+    r = neighbours(r, keys, order, _hour(), ["value", "event_ts"])
+    prev = F.col("_prev")["value"]
+    nxt = F.col("_next")["event_ts"]
     return r.select("msg_id", "device_id", "metric", "event_ts", "value", prev.alias("prev_value"),
                     (F.col("value") - prev).alias("delta"),
                     ((F.unix_micros(nxt) - F.unix_micros("event_ts")) / 1_000_000).cast("double").alias("gap_next_s"))
@@ -222,8 +221,8 @@ def cold_chain_minutes(spark: SparkSession, base_dir: str, cap_minutes: float =
     dev = t.devices.where(F.col("min_ok").isNotNull() | F.col("max_ok").isNotNull()) \
         .select("device_id", "min_ok", "max_ok")
     r = _clean(t).where(F.col("metric") == "temperature").join(dev, "device_id")
-    r = previous_rows(r, ["device_id"], list(_SERIES_ORDER), _hour(), ["event_ts"], 1, "_next", descending=True)
-    gap_min = (F.unix_micros(F.try_element_at("_next", F.lit(1))["event_ts"]) - F.unix_micros("event_ts")) / 60_000_000
+    r = neighbours(r, ["device_id"], list(_SERIES_ORDER), _hour(), ["event_ts"])
+    gap_min = (F.unix_micros(F.col("_next")["event_ts"]) - F.unix_micros("event_ts")) / 60_000_000
     r = r.withColumn("_cover", F.least(gap_min, F.lit(cap_minutes))).withColumn("_out", out_of_range())
     return r.groupBy("device_id", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
