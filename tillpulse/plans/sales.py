@@ -20,6 +20,7 @@ from tillpulse.operators.cleaning import (
 from tillpulse.operators.joins import asof_join, band_join, left_join_nullable
 from tillpulse.session import fresh_dir, prepare
 from tillpulse.sources.tables import Tables, load_table
+from tillpulse.sources.storage import write_once
 
 
 def _receipts(t: Tables, where=None) -> DataFrame:
@@ -72,7 +73,7 @@ def revenue_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_revenue_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Entry point of the batch analysis job: read the typed tables from
     ``input_dir``, write the report as Parquet to ``output_dir``, return it."""
-    revenue_report(spark, input_dir).write.mode("overwrite").parquet(output_dir)
+    write_once(revenue_report(spark, input_dir), output_dir)
     return spark.read.parquet(output_dir)
 
 

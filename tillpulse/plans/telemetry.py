@@ -20,6 +20,7 @@ from tillpulse.operators.joins import skew_safe_join
 from tillpulse.operators.series import last_non_null, neighbours, trailing_window
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
+from tillpulse.sources.storage import write_once
 
 
 def _clean(t: Tables) -> DataFrame:
@@ -135,7 +136,7 @@ def quarantine_payloads(raw: DataFrame) -> DataFrame:
 def run_payload_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str) -> DataFrame:
     """Parse every payload; write the unparseable ones to ``quarantine_dir``; return all rows."""
     parsed = quarantine_payloads(Tables(spark, input_dir).readings)
-    parsed.where(F.col("corrupt").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
+    write_once(parsed.where(F.col("corrupt").isNotNull()), quarantine_dir)
     return parsed
 
 

@@ -18,6 +18,7 @@ from tillpulse.operators.cleaning import distinct_lines, distinct_receipts, line
 from tillpulse.operators.joins import left_join_nullable
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
+from tillpulse.sources.storage import write_once
 
 IMAGE_COLS = ["tier", "email", "phone", "city", "home_store_id"]
 
@@ -54,7 +55,7 @@ def merge_members(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_merge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    merge_members(t.members, t.member_updates).write.mode("overwrite").parquet(output_dir)
+    write_once(merge_members(t.members, t.member_updates), output_dir)
     return spark.read.parquet(output_dir)
 
 
@@ -109,7 +110,7 @@ def member_versions(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    member_versions(t.members, t.member_updates).write.mode("overwrite").parquet(output_dir)
+    write_once(member_versions(t.members, t.member_updates), output_dir)
     return spark.read.parquet(output_dir)
 
 
@@ -128,7 +129,7 @@ def surrogate(namespace: str, natural) -> F.Column:
 
 
 def _write_dim(df: DataFrame, key: str, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, path)
     back = df.sparkSession.read.parquet(path)
     dupes = back.groupBy(key).count().where("count > 1").limit(1).count()
     if dupes:
@@ -182,7 +183,7 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
         F.coalesce("member_key", F.lit(UNKNOWN_KEY)).cast("long").alias("member_key"),
         "qty", line_value().cast("double").alias("net_amount"),
     )
-    fact.write.mode("overwrite").parquet(f"{output_dir}/fact_line")
+    write_once(fact, f"{output_dir}/fact_line")
     out["fact_line"] = spark.read.parquet(f"{output_dir}/fact_line")
     return out
 
@@ -230,7 +231,7 @@ def receipt_exceptions(t: Tables) -> DataFrame:
 
 def run_receipt_constraints(spark: SparkSession, input_dir: str, exceptions_dir: str) -> DataFrame:
     """Write the exceptions table, then count violations per rule from it."""
-    receipt_exceptions(Tables(spark, input_dir)).write.mode("overwrite").parquet(exceptions_dir)
+    write_once(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
     return spark.read.parquet(exceptions_dir).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
@@ -266,7 +267,7 @@ def refresh_summary(spark: SparkSession, summary_path: str | None, batch: DataFr
                     output_path: str) -> str:
     """Write the next summary version from the previous one and a new batch."""
     prev = spark.read.parquet(summary_path) if summary_path else None
-    fold_summary(prev, summarize_batch(batch, stores)).write.mode("overwrite").parquet(output_path)
+    write_once(fold_summary(prev, summarize_batch(batch, stores)), output_path)
     return output_path
 
 
@@ -296,7 +297,7 @@ def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFra
     it is read. Returns the last version.
     """
     loads = receipts.withColumn("_load", F.to_date("ingested_at"))
-    batch_deltas(loads, stores).write.mode("overwrite").partitionBy("_load").parquet(f"{root}/deltas")
+    write_once(batch_deltas(loads, stores), f"{root}/deltas", partition_by=["_load"])
     deltas = spark.read.parquet(f"{root}/deltas")
     days = [r["_load"] for r in deltas.select("_load").distinct().orderBy("_load").collect()]
     path = None
@@ -304,7 +305,7 @@ def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFra
         delta = deltas.where(F.col("_load") == F.lit(day)).drop("_load")
         prev = spark.read.parquet(path) if path else None
         nxt = f"{root}/summary/v{i:05d}"
-        fold_summary(prev, delta).coalesce(1).write.mode("overwrite").parquet(nxt)
+        write_once(fold_summary(prev, delta).coalesce(1), nxt)
         path = nxt
     if path is None:
         return fold_summary(None, summarize_batch(receipts.limit(0), stores))
@@ -327,7 +328,7 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
     t = Tables(spark, input_dir)
     stores = t.stores
     receipts = distinct_receipts(t.receipts).join(stores.select("store_id"), "store_id", "left_semi")
-    receipts.write.mode("overwrite").parquet(f"{output_dir}/receipts_clean")
+    write_once(receipts, f"{output_dir}/receipts_clean")
     clean_r = spark.read.parquet(f"{output_dir}/receipts_clean")
     lines = distinct_lines(t.receipt_lines)
     known_r = clean_r.select("receipt_id").withColumn("_r_ok", F.lit(True))
@@ -337,10 +338,10 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
               .when(F.col("product_id").isNull(), "missing_product")
               .when(F.col("_p_ok").isNull(), "unknown_product"))
     checked = checked.withColumn("reason", reason).drop("_r_ok", "_p_ok")
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{output_dir}/_lines_checked")
+    write_once(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
     staged = spark.read.parquet(f"{output_dir}/_lines_checked")
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{output_dir}/lines_clean")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output_dir}/lines_rejected")
+    write_once(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
+    write_once(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
     clean_l = spark.read.parquet(f"{output_dir}/lines_clean")
 
     per_receipt = clean_l.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_value()).alias("_rev"))
@@ -351,7 +352,7 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
         F.count_if(F.col("status") == "REFUND").alias("refunds"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"))
-    summary.write.mode("overwrite").parquet(f"{output_dir}/daily_summary")
+    write_once(summary, f"{output_dir}/daily_summary")
     names = ["receipts_clean", "lines_clean", "lines_rejected", "daily_summary"]
     return {n: spark.read.parquet(f"{output_dir}/{n}") for n in names}
 
