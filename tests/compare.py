@@ -55,7 +55,10 @@ def rows_of_duck(con, sql: str):
 
 def assert_same(spark_rows, duck_rows, name: str, tol: float = 1e-6):
     assert len(spark_rows) == len(duck_rows), f"{name}: {len(spark_rows)} rows vs {len(duck_rows)}"
-    key = lambda r: tuple((x is None, str(type(x).__name__), str(x)) for x in r)
+
+    def key(r):
+        return tuple((x is None, str(type(x).__name__), str(x)) for x in r)
+
     a, b = sorted(spark_rows, key=key), sorted(duck_rows, key=key)
     bad = 0
     for x, y in zip(a, b):
