@@ -549,3 +549,31 @@ def weighted_avg_price(spark: SparkSession, base_dir: str, shards: int = 16) ->
     return part.groupBy("product_id").agg(
         F.sum("_n").cast("long").alias("lines"), F.sum("_w").alias("qty"),
         (F.sum(F.col("_avg") * F.col("_w")) / F.sum("_w")).alias("avg_price"))
+
+
+def price_change_effect(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Quantity sold in the ``days`` UTC days before each price change and in
+    the ``days`` days from the change's own day on, with the old and new price.
+
+    Lines are first reduced to (product, day) quantities, so the range join to
+    the price changes touches one row per product and day, however many lines
+    a popular product has.
+    """
+    t = Tables(spark, base_dir)
+    done = _receipts(t, COMPLETED).select("receipt_id")
+    daily = _lines(t).where((F.col("qty") > 0) & F.col("product_id").isNotNull()).join(done, "receipt_id") \
+        .groupBy("product_id", F.to_date("scanned_at").alias("day")).agg(F.sum("qty").alias("q"))
+    w = Window.partitionBy("product_id").orderBy("effective_from", "price_change_id")
+    changes = t.price_changes.withColumn("old_price", F.lag("price").over(w)) \
+        .where(F.col("reason") != "initial") \
+        .select("price_change_id", "product_id", "reason", "effective_from", "old_price",
+                F.col("price").alias("new_price"), F.to_date("effective_from").alias("_d"))
+    near = changes.join(daily, "product_id") \
+        .where((F.col("day") >= F.date_sub("_d", days)) & (F.col("day") < F.date_add("_d", days)))
+    sums = near.groupBy("price_change_id").agg(
+        F.sum(F.when(F.col("day") < F.col("_d"), F.col("q"))).alias("_before"),
+        F.sum(F.when(F.col("day") >= F.col("_d"), F.col("q"))).alias("_after"))
+    out = changes.join(sums, "price_change_id", "left")
+    return out.select("price_change_id", "product_id", "reason", "effective_from", "old_price", "new_price",
+                      F.coalesce(F.col("_before").cast("double"), F.lit(0.0)).alias("qty_before"),
+                      F.coalesce(F.col("_after").cast("double"), F.lit(0.0)).alias("qty_after"))

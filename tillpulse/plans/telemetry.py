@@ -256,3 +256,19 @@ def readings_device_join(spark: SparkSession, base_dir: str) -> DataFrame:
     r = t.readings.select("msg_id", "enqueued_ts", "device_id", "value", "seq", "event_ts")
     d = t.devices.select("device_id", "store_id", "device_type")
     return skew_safe_join(r, d, "device_id").select("msg_id", "enqueued_ts", "device_id", "store_id", "device_type", "value")
+
+
+LOW_BATTERY = 20
+
+
+def gateway_daily_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily health of each message gateway: traffic, devices heard, signal
+    strength and how many of its devices report a low battery."""
+    r = clean_readings(Tables(spark, base_dir).readings, payload_fields=True).where(F.col("gw").isNotNull())
+    return r.groupBy("gw", F.to_date("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("device_id").alias("devices"),
+        F.avg("rssi").alias("avg_rssi"),
+        F.min("bat").alias("min_bat"),
+        F.count_distinct(F.when(F.col("bat") < LOW_BATTERY, F.col("device_id"))).alias("low_battery_devices"),
+    )
