@@ -49,7 +49,8 @@ def skew_safe_join(
     """Equi-join ``big`` to ``small`` on ``key``, splitting heavy keys over ``salts`` tasks.
 
     Heavy keys are those holding more than ``heavy_share`` of ``big``'s rows,
-    found by a partial (map-side combined) count. Each row of ``big`` with a
+    found by a partial (map-side combined) count; there are at most
+    ``1 / heavy_share`` of them, which bounds the broadcast key list. Each row of ``big`` with a
     heavy key gets a deterministic salt from a hash of the whole row; the
     matching ``small`` rows are replicated once per salt. Light keys keep
     salt 0 and are not replicated, so the result equals the plain join.

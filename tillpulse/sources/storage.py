@@ -26,7 +26,7 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return False
@@ -48,10 +48,20 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
     spark = df.sparkSession
     if committed(spark, path):
         return False
-    if _has_data(spark, path):
+    if has_data(spark, path):
         raise FileExistsError(f"{path} holds data from an interrupted write; choose a new location")
     w = df.write.mode("append").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
     return True
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders directly under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
