@@ -132,3 +132,35 @@ def test_compaction_keeps_rows_and_sorts_files(spark, sf_dir, tmp_path):
 def test_net_price_function_is_registered(spark, sf_dir):
     sales.net_price_function(spark, sf_dir)
     assert spark.sql("SELECT net_price(2.000, 1.25, 0.10) AS v").first().v == __import__("decimal").Decimal("2.40")
+
+
+def _products(spark, folder):
+    return Tables(spark, folder).products.select("product_id", "product_name", "brand", "is_active", "list_price").collect()
+
+
+def test_product_names_match_a_python_version(spark, data_root):
+    import unicodedata
+
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        got = {r.product_id: (r.name_norm, r.name_len, r.brand_upper, r.label)
+               for r in catalog.product_name_clean(spark, d).collect()}
+        for p in _products(spark, d):
+            norm = " ".join(unicodedata.normalize("NFKC", p.product_name).split()).lower()
+            brand = p.brand.strip(" ").upper() if p.brand is not None else None
+            label = f"{brand} | {norm}" if brand is not None else norm
+            assert got[p.product_id] == (norm, len(norm), brand, label), p.product_id
+
+
+def test_product_search_matches_a_python_version(spark, data_root):
+    import decimal
+    import unicodedata
+
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        got = sorted(r.product_id for r in catalog.product_search_filter(spark, d).collect())
+        lo, hi = decimal.Decimal("1.00"), decimal.Decimal("5.00")
+        expect = sorted(p.product_id for p in _products(spark, d)
+                        if p.is_active and p.brand is not None and lo <= p.list_price <= hi
+                        and "milk" in unicodedata.normalize("NFKC", p.product_name.strip(" ")).casefold())
+        assert got == expect and got
