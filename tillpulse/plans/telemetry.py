@@ -272,3 +272,12 @@ def gateway_daily_health(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("bat").alias("min_bat"),
         F.count_distinct(F.when(F.col("bat") < LOW_BATTERY, F.col("device_id"))).alias("low_battery_devices"),
     )
+
+
+def device_uptime_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC day with clean readings: hours heard from (out of 24)
+    and the uptime share, for spotting devices that report intermittently."""
+    c = _clean(Tables(spark, base_dir))
+    hours = c.select("device_id", F.to_date("event_ts").alias("day"), F.hour("event_ts").alias("h")).distinct()
+    return hours.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("hours_up")) \
+        .withColumn("uptime", F.col("hours_up") / 24.0)

@@ -359,3 +359,17 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
 
 def receipts_refine_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return refine(spark, base_dir, fresh_dir(spark, "receipts_refine"))["daily_summary"]
+
+
+def member_tier_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How members move between tiers: counts of (from_tier, to_tier) changes
+    between consecutive versions of the member history, per month of the change."""
+    t = Tables(spark, base_dir)
+    v = member_versions(t.members, t.member_updates)
+    w = Window.partitionBy("member_id").orderBy("valid_from")
+    moves = v.select("member_id", F.lag("tier").over(w).alias("from_tier"), F.col("tier").alias("to_tier"),
+                     F.lag("valid_to").over(w).alias("_prev_end"), "valid_from")
+    moves = moves.where(F.col("_prev_end").isNotNull() & (F.col("_prev_end") == F.col("valid_from"))
+                        & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
+    return moves.groupBy(F.trunc(F.to_date("valid_from"), "month").alias("month"), "from_tier", "to_tier") \
+        .agg(F.count(F.lit(1)).alias("members"))
