@@ -147,7 +147,6 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
     facts = lines.join(receipts, "receipt_id").join(stores.select("store_id", "timezone"), "store_id", "left") \
         .withColumn("_date", local_date("opened_at"))
 
-    unknown_store = stores.limit(0)
     dim_store = stores.select(surrogate("store", F.col("store_id")).alias("store_key"), "*") \
         .unionByName(spark.createDataFrame([(UNKNOWN_KEY,)], "store_key bigint"), allowMissingColumns=True)
     dim_product = t.products.select(surrogate("product", F.col("product_id")).alias("product_key"), "*") \
@@ -156,18 +155,10 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
                                   "home_store_id", "joined_at") \
         .unionByName(spark.createDataFrame([(UNKNOWN_KEY,)], "member_key bigint"), allowMissingColumns=True)
     date_key = F.date_format("_date", "yyyyMMdd").cast("int")
-    dim_date = facts.select(F.col("_date").alias("date")).distinct().select(
-        date_key.alias("date_key") if False else F.date_format("date", "yyyyMMdd").cast("int").alias("date_key"),
-        "date", F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
-        (F.weekday("date") + 1).alias("iso_weekday"),
-    ).unionByName(spark.createDataFrame([(UNKNOWN_KEY,)], "date_key int"), allowMissingColumns=True)
-    del unknown_store
-
     out = {
         "dim_store": _write_dim(dim_store, "store_key", f"{output_dir}/dim_store"),
         "dim_product": _write_dim(dim_product, "product_key", f"{output_dir}/dim_product"),
         "dim_member": _write_dim(dim_member, "member_key", f"{output_dir}/dim_member"),
-        "dim_date": _write_dim(dim_date, "date_key", f"{output_dir}/dim_date"),
     }
     known_products = out["dim_product"].where(F.col("product_id").isNotNull()).select("product_id", "product_key")
     known_members = out["dim_member"].where(F.col("member_id").isNotNull()).select("member_id", "member_key")
@@ -185,6 +176,13 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
     )
     write_once(fact, f"{output_dir}/fact_line")
     out["fact_line"] = spark.read.parquet(f"{output_dir}/fact_line")
+    # The date dimension covers the dates the fact uses, read from the written fact.
+    dates = out["fact_line"].where(F.col("date_key") != UNKNOWN_KEY).select("date_key").distinct() \
+        .withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    dim_date = dates.select("date_key", "date", F.year("date").alias("year"), F.month("date").alias("month"),
+                            F.dayofmonth("date").alias("day"), (F.weekday("date") + 1).alias("iso_weekday")) \
+        .unionByName(spark.createDataFrame([(UNKNOWN_KEY,)], "date_key int"), allowMissingColumns=True)
+    out["dim_date"] = _write_dim(dim_date, "date_key", f"{output_dir}/dim_date")
     return out
 
 
