@@ -479,13 +479,16 @@ def discount_response(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(t.products.select("product_id", "category_id"), "product_id")
     x = (F.coalesce(F.col("discount"), F.lit(0)) / (F.col("qty") * F.col("unit_price"))).cast("double")
     pts = lines.select("category_id", x.alias("x"), F.col("qty").cast("double").alias("y"))
-    return pts.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        finite_or_null(F.corr("x", "y")).alias("corr"),
-        finite_or_null(F.regr_slope("y", "x")).alias("slope"),
-        finite_or_null(F.regr_intercept("y", "x")).alias("intercept"),
-        finite_or_null(F.stddev_samp("y")).alias("sd_qty"),
-    )
+    # Built from the population moments, whose divisions are guarded, because
+    # corr and regr_slope divide by a zero variance inside the aggregate.
+    agg = pts.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("_cov"), F.var_pop("x").alias("_vx"),
+        F.var_pop("y").alias("_vy"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"),
+        F.stddev_samp("y").alias("sd_qty"))
+    slope = finite_or_null(F.try_divide(F.col("_cov"), F.col("_vx")))
+    corr = finite_or_null(F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
+    return agg.select("category_id", "n", corr.alias("corr"), slope.alias("slope"),
+                      (F.col("_my") - slope * F.col("_mx")).alias("intercept"), finite_or_null(F.col("sd_qty")).alias("sd_qty"))
 
 
 def store_channel_grid(spark: SparkSession, base_dir: str) -> DataFrame:
