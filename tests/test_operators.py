@@ -104,3 +104,15 @@ def test_connected_components_match_union_find(spark):
     es = spark.createDataFrame(edges, "src long, dst long")
     got = {r.id: r.component for r in connected_components(verts, es).collect()}
     assert got == expect
+
+
+def test_positions_over_an_aggregated_input_match_ntile(spark):
+    # The input comes out of a shuffle, so its row order differs between evaluations.
+    raw = spark.range(0, 60000).select((F.col("id") % 5003).alias("m"), (F.col("id") % 97).cast("double").alias("v"))
+    agg = raw.groupBy("m").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"))
+    order = [F.asc("c"), F.asc("m")]
+    mine = positions(agg, [], order, slices=16).withColumn("t", tile(F.col("_pos"), F.col("_n"), 5))
+    ref = agg.withColumn("nt", F.ntile(5).over(Window.orderBy(*order))).withColumn("rn", F.row_number().over(Window.orderBy(*order)))
+    a = {r.m: (r._pos, r.t) for r in mine.collect()}
+    b = {r.m: (r.rn, r.nt) for r in ref.collect()}
+    assert a == b and len(a) == 5003

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpulse.session import cut_lineage
 
-def _cut(df: DataFrame) -> DataFrame:
-    from tillpulse.session import shared_root
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame) -> DataFrame:
+    return cut_lineage(df)
 
 
 def forest_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:

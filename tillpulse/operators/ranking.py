@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillpulse.session import cut_lineage
+
 
 def positions(
     df: DataFrame,
@@ -29,9 +31,13 @@ def positions(
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = [F.col(c) for c in group_cols]
     ranged = df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
-    local_w = Window.partitionBy("_slice", *group_cols).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = ranged.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    in_slice = Window.partitionBy("_slice", *group_cols)
+    numbered = ranged.withColumn("_local", F.row_number().over(in_slice.orderBy(*order))) \
+        .withColumn("_cnt", F.count(F.lit(1)).over(in_slice))
+    # Range bounds come from sampling; materialise the numbering once so the
+    # slice counts below describe exactly these rows.
+    numbered = cut_lineage(numbered)
+    counts = numbered.groupBy("_slice", *group_cols).agg(F.max("_cnt").alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     offsets = counts.select(
@@ -39,7 +45,7 @@ def positions(
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(whole).alias("_n"),
     )
-    joined = numbered.join(offsets, on=["_slice", *group_cols], how="inner")
+    joined = numbered.drop("_cnt").join(offsets, on=["_slice", *group_cols], how="inner")
     return joined.withColumn("_pos", (F.col("_offset") + F.col("_local")).cast("long")) \
         .drop("_slice", "_local", "_offset")
 

@@ -46,3 +46,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/tillpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared folder, so later
+    branches read one fixed result instead of recomputing it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
