@@ -38,3 +38,11 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
         pytest.skip("no odd-row tables beside the test data")
     con = duck(odd)
     assert_same(rows_of_spark(query_function(name)(spark, odd)), rows_of_duck(con, SQL[name]), name)
+
+
+@pytest.mark.skipif(not os.environ.get("TEST_LARGE"), reason="set TEST_LARGE=1 to compare on sf0.1")
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_sql_at_larger_scale(spark, data_root, name):
+    big = os.path.join(data_root, "sf0.1")
+    con = duck(big)
+    assert_same(rows_of_spark(query_function(name)(spark, big)), rows_of_duck(con, SQL[name]), name)
