@@ -252,13 +252,20 @@ def summarize_batch(receipts: DataFrame, stores: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"))
 
 
+def _typed(summary: DataFrame) -> DataFrame:
+    """The stored summary's fixed column types, the same in every version."""
+    return summary.select(*SUMMARY_KEYS, F.col("receipts").cast("long"), F.col("total").cast("decimal(38,2)"),
+                          F.col("min_total").cast("decimal(12,2)"), F.col("max_total").cast("decimal(12,2)"),
+                          F.col("last_ingested_at").cast("timestamp"))
+
+
 def fold_summary(summary: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Fold a batch summary into the stored one: counts and sums add, extremes combine."""
-    both = delta if summary is None else summary.unionByName(delta)
-    return both.groupBy(*SUMMARY_KEYS).agg(
+    both = _typed(delta) if summary is None else _typed(summary).unionByName(_typed(delta))
+    return _typed(both.groupBy(*SUMMARY_KEYS).agg(
         F.sum("receipts").alias("receipts"), F.sum("total").alias("total"),
         F.min("min_total").alias("min_total"), F.max("max_total").alias("max_total"),
-        F.max("last_ingested_at").alias("last_ingested_at"))
+        F.max("last_ingested_at").alias("last_ingested_at")))
 
 
 def refresh_summary(spark: SparkSession, summary_path: str | None, batch: DataFrame, stores: DataFrame,
@@ -299,9 +306,10 @@ def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFra
     deltas = spark.read.parquet(f"{root}/deltas")
     days = [r["_load"] for r in deltas.select("_load").distinct().orderBy("_load").collect()]
     path = None
+    schema = _typed(deltas.drop("_load")).schema
     for i, day in enumerate(days):
         delta = deltas.where(F.col("_load") == F.lit(day)).drop("_load")
-        prev = spark.read.parquet(path) if path else None
+        prev = spark.read.schema(schema).parquet(path) if path else None
         nxt = f"{root}/summary/v{i:05d}"
         write_once(fold_summary(prev, delta).coalesce(1), nxt)
         path = nxt
