@@ -30,14 +30,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a
-    local run) is a private folder created and registered as the session's
-    checkpoint folder.
+    Read from ``spark.checkpoint.dir``. Only a local session without one gets
+    a private folder, registered as its checkpoint folder; on a cluster the
+    setting is required, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tillpulse-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
