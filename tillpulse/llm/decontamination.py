@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpulse.llm.columns import id_and_text
 from tillpulse.llm.words import find_words, text_bytes, word_blocks
 from tillpulse.sources.tables import load_table
 
@@ -156,7 +157,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, n: int = 3, least:
     characters (or one item), so any number of items works in bounded memory;
     the documents are read twice per portion.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    docs = id_and_text(docs)
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
         .where("item_id is not null and text is not null")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpulse.llm.columns import id_and_text
 from tillpulse.sources.tables import load_table
 
 #: Letters share vectors by code point modulo a prime, which keeps the letters of one script apart.
@@ -133,8 +134,7 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)],
                                              names=["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id"):

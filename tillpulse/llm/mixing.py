@@ -119,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                 seed: int = 0) -> DataFrame:
     """How many times to take each document so that sources reach their target shares.
 
-    ``docs`` has a unique, non-null ``doc_id``, ``text`` and ``source``; other
+    ``docs`` has a unique ``doc_id`` (rows without one are left out), ``text`` and ``source``; other
     columns are ignored. A size is the number of words between white space
     (null text: 0). Sources in code-point order, null last, take ``weights`` in
     turn and split ``share`` times the total size; a target over ``most`` times
@@ -129,7 +129,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     The source totals, one row per source, pass through the driver.
     """
     spark = docs.sparkSession
-    sized = cut_lineage(docs.select(
+    sized = cut_lineage(docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()

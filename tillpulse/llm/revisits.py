@@ -55,10 +55,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses at the same instant the largest record_id counts; a response at
     the revisit's own instant counts as earlier.
     """
+    records = records.where("record_id is not null")
     slim = cut_lineage(records.select(
         F.col("record_id").cast("long").alias("record_id"), "kind", "url", "captured_at", "status",
         canonical_url(F.col("url")).alias("page"), _lowered(F.col("headers")).alias("headers")))
-    full = slim.where("kind = 'response' and status = 200 and captured_at is not null and record_id is not null").select(
+    full = slim.where("kind = 'response' and status = 200 and captured_at is not null").select(
         "page", "captured_at", "record_id", F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
     # Revisits without a date come before every response.
     revisits = slim.where("kind = 'revisit'").select(

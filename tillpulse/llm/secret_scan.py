@@ -117,7 +117,7 @@ def judge(found: DataFrame, labelled: DataFrame, most_labelled: int = 50_000, tr
 def scan(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """All candidates in ``docs`` with the forest's judgement.
 
-    ``docs`` has a unique, non-null ``doc_id``, ``text`` and, as the path,
+    ``docs`` has a unique ``doc_id`` (rows without one are left out), ``text`` and, as the path,
     ``source``; other columns are ignored. ``labelled`` holds reviewed findings
     as made by :func:`with_features` with a ``label``; without it, the findings
     that :func:`sure_label` can label train the forest. Returns ``doc_id``,
@@ -125,7 +125,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5)
     Null and empty texts have no candidates; repeated strings are reported
     wherever they stand.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("path"),
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("path"),
                        F.col("text").cast("string").alias("text"))
     found = cut_lineage(with_features(candidates(docs), dictionary(docs)))
     judged = judge(found, found.withColumn("label", sure_label()) if labelled is None else labelled)

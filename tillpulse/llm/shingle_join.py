@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpulse.llm.columns import id_and_text
 from tillpulse.llm.linking import Forest, gather_links
 from tillpulse.llm.words import find_words, mix, text_bytes, word_blocks
 from tillpulse.operators.graph import connected_components
@@ -169,7 +170,7 @@ def shingle_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
                  most_hashes: int = 200, block: int = 256) -> DataFrame:
     """Links and groups of documents whose word ``n``-gram sets have Jaccard similarity ``threshold`` or more.
 
-    ``docs`` has a unique, non-null ``doc_id`` and a ``text``; other columns are
+    ``docs`` has a unique ``doc_id`` (rows without one are left out) and a ``text``; other columns are
     ignored. Returns one row per document: ``doc_id``, ``class_id`` (smallest
     doc_id among documents with the same n-gram set), ``group_id`` (smallest
     doc_id reachable over links) and ``n_links`` (other documents linked
@@ -178,7 +179,7 @@ def shingle_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
     exactly the threshold is found with probability ``recall``; closer pairs
     more surely.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    docs = id_and_text(docs)
     bands, rows = choose_bands(threshold, recall, most_hashes)
     signed = cut_lineage(signatures(docs, n, bands, rows))
     classes = signed.groupBy("set_hash").agg(

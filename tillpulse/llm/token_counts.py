@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpulse.llm.columns import id_and_text
 from tillpulse.sources.tables import load_table
 
 
@@ -115,9 +116,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, chunk: int
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(tokens), pa.array(tokens > limit)],
                                                  names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                       F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")) \
+    return id_and_text(docs).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")) \
         .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
 
 

@@ -153,7 +153,7 @@ def _join_blocks(cosine: float):
 def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4000, most_centres: int = 500) -> DataFrame:
     """Links and groups of vectors whose cosine is ``cosine`` or more.
 
-    ``vectors`` has a unique, non-null ``vec_id`` and an ``embedding`` (array);
+    ``vectors`` has a unique ``vec_id`` (rows without one are left out) and an ``embedding`` (array);
     other columns are ignored. Vectors that are null, empty, zero or hold null
     or non-finite components link with nothing, nor do vectors of different
     lengths. Returns ``vec_id``, ``n_links`` (other vectors linked directly),
@@ -163,7 +163,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4000,
     near neighbours at all, as in high-dimensional noise, covering radii
     exclude little and the work grows with the square of the rows.
     """
-    every = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v"))
+    every = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v"))
     usable = every.where(F.expr(
         "size(v) > 0 and forall(v, x -> x is not null and abs(x) < double('infinity')) and exists(v, x -> x != 0)"))
     classes = cut_lineage(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
