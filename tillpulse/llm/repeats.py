@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillpulse.llm.columns import id_and_text
 from tillpulse.llm.words import SEGMENT, RunHashes, mix, row_blocks, text_bytes
 from tillpulse.session import cut_lineage
 from tillpulse.sources.tables import load_table
@@ -140,6 +141,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(digest, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and drop the shuffle files behind it, which are as large as the corpus."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return cut_lineage(df.select("*"))
+    finally:
+        conf.set(key, before)
+
+
 def repeated_windows(docs: DataFrame, length: int, digit: int) -> DataFrame:
     """``(id, begin, end)``: byte ranges of ``docs (id, text)`` made of windows of ``length``
     bytes that also start in a document with a smaller id."""
@@ -151,7 +163,7 @@ def repeated_windows(docs: DataFrame, length: int, digit: int) -> DataFrame:
         "id", "b", F.min("id").over(alike).alias("first"), F.min("id").over(group).alias("group_first"),
         F.max("id").over(group).alias("group_last"),
         (F.min(F.struct("a", "rest")).over(group) != F.max(F.struct("a", "rest")).over(group)).alias("mixed"))
-    ranked = cut_lineage(ranked.where("group_first < group_last and (id > first or mixed)")
+    ranked = _settle(ranked.where("group_first < group_last and (id > first or mixed)")
                          .select("id", "b", (F.col("id") > F.col("first")).alias("whole")))
     at = F.col("b").bitwiseAND((1 << _AT) - 1)
     width = F.shiftright("b", _AT).bitwiseAND((1 << _WIDTH) - 1)
@@ -166,14 +178,14 @@ def repeated_windows(docs: DataFrame, length: int, digit: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = 50, digit: int = 20) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
-    ``docs`` has a unique, non-null ``doc_id`` and a ``text`` (null counts as
+    ``docs`` has a unique ``doc_id`` (rows without one are left out) and a ``text`` (null counts as
     empty); other columns are ignored. Texts are UTF-8 bytes; windows never
     cross documents, repeats inside one document stay, and all strings are
     judged on the input. Returns one row per document: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` (hex
     digest of the remaining bytes).
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    docs = id_and_text(docs)
     runs = repeated_windows(docs, length, digit).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
     return docs.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
