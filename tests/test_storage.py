@@ -1,49 +1,55 @@
-"""Write-once storage: committed tables are left alone and nothing is deleted."""
-
-import os
+"""Published tables: writes count once committed, repeat safely and never delete."""
 
 import pytest
 
-from tillpulse.sources.storage import committed, partition_values, write_once
+from tillpulse.sources.files import most_files
+from tillpulse.sources.storage import all_parts, commits, latest, publish, write_new
 
 
-def test_committed_location_is_left_unchanged(spark, tmp_path):
-    path = str(tmp_path / "t")
-    assert write_once(spark.range(3), path)
-    before = sorted(os.listdir(path))
-    assert committed(spark, path)
-    assert not write_once(spark.range(10), path)
-    assert sorted(os.listdir(path)) == before
-    assert spark.read.parquet(path).count() == 3
+def test_a_rerun_on_new_input_publishes_a_new_version(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert publish(spark.range(3), table) and publish(spark.range(10), table)
+    assert latest(spark, table).count() == 10 and len(commits(spark, table)) == 2
 
 
-def test_interrupted_location_is_reported_not_removed(spark, tmp_path):
-    path = tmp_path / "t"
-    path.mkdir()
-    (path / "part-0.parquet").write_bytes(b"partial")
-    with pytest.raises(FileExistsError):
-        write_once(spark.range(3), str(path))
-    assert (path / "part-0.parquet").read_bytes() == b"partial"
+def test_a_committed_key_is_not_written_again(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert publish(spark.range(3), table, "s-0") and publish(spark.range(3, 5), table, "s-1")
+    assert not publish(spark.range(3), table, "s-0")
+    assert sorted(r.id for r in all_parts(spark, table, "id long").collect()) == [0, 1, 2, 3, 4]
 
 
-def test_empty_location_is_filled(spark, tmp_path):
-    path = tmp_path / "t"
-    path.mkdir()
-    assert write_once(spark.range(2), str(path))
-    assert spark.read.parquet(str(path)).count() == 2
+def test_an_interrupted_write_is_ignored_and_kept(spark, tmp_path):
+    table = tmp_path / "t"
+    left = table / "data" / "stopped"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"partial")
+    assert all_parts(spark, str(table), "id long").count() == 0
+    assert publish(spark.range(2), str(table), "s-0")
+    assert latest(spark, str(table)).count() == 2
+    assert (left / "part-0.parquet").read_bytes() == b"partial"
+    with pytest.raises(FileNotFoundError):
+        latest(spark, str(tmp_path / "nothing"))
 
 
-def test_partition_values(spark, tmp_path):
-    path = str(tmp_path / "p")
-    write_once(spark.range(4).selectExpr("id", "id % 2 AS batch_id"), path, partition_by=["batch_id"])
-    assert sorted(partition_values(spark, path, "batch_id")) == ["0", "1"]
+def test_plain_files_need_a_new_location(spark, tmp_path):
+    path = tmp_path / "p"
+    path.mkdir()
+    write_new(spark.range(4), str(path))
+    with pytest.raises(FileExistsError):
+        write_new(spark.range(5), str(path))
+    assert spark.read.parquet(str(path)).count() == 4
 
 
-def test_cli_query_writes_once(spark, sf_dir, tmp_path):
+def test_command_line_query_publishes_versions(spark, sf_dir, tmp_path):
     from tillpulse import cli
 
-    out = str(tmp_path / "rfm")
-    cli.main(["query", "member_hash_sample", "--input", sf_dir, "--output", out])
-    first = spark.read.parquet(out).count()
-    cli.main(["query", "member_hash_sample", "--input", sf_dir, "--output", out])
-    assert spark.read.parquet(out).count() == first > 0
+    out = str(tmp_path / "sample")
+    for _ in range(2):
+        cli.main(["query", "member_hash_sample", "--input", sf_dir, "--output", out])
+    assert len(commits(spark, out)) == 2 and latest(spark, out).count() > 0
+
+
+@pytest.mark.parametrize("size,files", [(0, 1), (200 << 20, 1), (1 << 30, 8), (1181116006, 8), (3 << 30, 24)])
+def test_compacted_files_per_gb(size, files):
+    assert most_files(size, 8) == files

@@ -17,10 +17,10 @@ from tillpulse.operators.cleaning import (
     non_void, normalized_metric, payload_is_object, to_celsius,
 )
 from tillpulse.operators.joins import skew_safe_join
-from tillpulse.operators.series import last_non_null, neighbours, trailing_window
+from tillpulse.operators.series import last_non_null, neighbours, trailing_totals
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
-from tillpulse.sources.storage import write_once
+from tillpulse.sources.storage import publish
 
 
 def _clean(t: Tables) -> DataFrame:
@@ -136,7 +136,7 @@ def quarantine_payloads(raw: DataFrame) -> DataFrame:
 def run_payload_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str) -> DataFrame:
     """Parse every payload; write the unparseable ones to ``quarantine_dir``; return all rows."""
     parsed = quarantine_payloads(Tables(spark, input_dir).readings)
-    write_once(parsed.where(F.col("corrupt").isNotNull()), quarantine_dir)
+    publish(parsed.where(F.col("corrupt").isNotNull()), quarantine_dir)
     return parsed
 
 
@@ -179,9 +179,10 @@ def reading_forward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_trailing_24h(spark: SparkSession, base_dir: str) -> DataFrame:
     r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value")
-    out = trailing_window(r, ["device_id", "metric"], "event_ts", 86_400_000_000,
-                          {"n_24h": F.count(F.lit(1)), "avg_24h": F.avg("value")})
-    return out.select("msg_id", "device_id", "metric", "event_ts", "n_24h", "avg_24h")
+    out = trailing_totals(r, ["device_id", "metric"], "event_ts", 86_400_000_000,
+                          {"n_24h": F.lit(1), "total": F.col("value").cast("decimal(28,9)")})
+    return out.select("msg_id", "device_id", "metric", "event_ts", "n_24h",
+                      (F.col("total").cast("double") / F.col("n_24h")).alias("avg_24h"))
 
 
 def message_loss_by_device(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillpulse.operators.cleaning import distinct_lines, distinct_receipts, line
 from tillpulse.operators.joins import left_join_nullable
 from tillpulse.session import fresh_dir
 from tillpulse.sources.tables import Tables
-from tillpulse.sources.storage import write_once
+from tillpulse.sources.storage import latest, publish
 
 IMAGE_COLS = ["tier", "email", "phone", "city", "home_store_id"]
 
@@ -55,8 +55,8 @@ def merge_members(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_merge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    write_once(merge_members(t.members, t.member_updates), output_dir)
-    return spark.read.parquet(output_dir)
+    publish(merge_members(t.members, t.member_updates), output_dir)
+    return latest(spark, output_dir)
 
 
 def member_cdc_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +110,8 @@ def member_versions(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    write_once(member_versions(t.members, t.member_updates), output_dir)
-    return spark.read.parquet(output_dir)
+    publish(member_versions(t.members, t.member_updates), output_dir)
+    return latest(spark, output_dir)
 
 
 def member_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def surrogate(namespace: str, natural) -> F.Column:
 
 
 def _write_dim(df: DataFrame, key: str, path: str) -> DataFrame:
-    write_once(df, path)
-    back = df.sparkSession.read.parquet(path)
+    publish(df, path)
+    back = latest(df.sparkSession, path)
     dupes = back.groupBy(key).count().where("count > 1").limit(1).count()
     if dupes:
         raise ValueError(f"surrogate key collision in {path}")
@@ -174,8 +174,8 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
         F.coalesce("member_key", F.lit(UNKNOWN_KEY)).cast("long").alias("member_key"),
         "qty", line_value().cast("double").alias("net_amount"),
     )
-    write_once(fact, f"{output_dir}/fact_line")
-    out["fact_line"] = spark.read.parquet(f"{output_dir}/fact_line")
+    publish(fact, f"{output_dir}/fact_line")
+    out["fact_line"] = latest(spark, f"{output_dir}/fact_line")
     # The date dimension covers the dates the fact uses, read from the written fact.
     dates = out["fact_line"].where(F.col("date_key") != UNKNOWN_KEY).select("date_key").distinct() \
         .withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
@@ -229,8 +229,8 @@ def receipt_exceptions(t: Tables) -> DataFrame:
 
 def run_receipt_constraints(spark: SparkSession, input_dir: str, exceptions_dir: str) -> DataFrame:
     """Write the exceptions table, then count violations per rule from it."""
-    write_once(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
-    return spark.read.parquet(exceptions_dir).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+    publish(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
+    return latest(spark, exceptions_dir).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
 def receipt_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,14 +268,6 @@ def fold_summary(summary: DataFrame | None, delta: DataFrame) -> DataFrame:
         F.max("last_ingested_at").alias("last_ingested_at")))
 
 
-def refresh_summary(spark: SparkSession, summary_path: str | None, batch: DataFrame, stores: DataFrame,
-                    output_path: str) -> str:
-    """Write the next summary version from the previous one and a new batch."""
-    prev = spark.read.parquet(summary_path) if summary_path else None
-    write_once(fold_summary(prev, summarize_batch(batch, stores)), output_path)
-    return output_path
-
-
 def publish_summary(summary: DataFrame) -> DataFrame:
     return summary.select(*SUMMARY_KEYS, "receipts", F.col("total").cast("double").alias("total"),
                           F.col("min_total").cast("double").alias("min_total"),
@@ -297,25 +289,19 @@ def batch_deltas(receipts: DataFrame, stores: DataFrame, load_col: str = "_load"
 def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFrame, root: str) -> DataFrame:
     """Fold the receipt loads into the summary one ingestion day (UTC) at a time.
 
-    Version ``v<i>`` of the summary is written from version ``v<i-1>`` and day
-    ``i``'s batch, so any version can be rebuilt and none is overwritten while
-    it is read. Returns the last version.
+    Each day adds a version of the summary, built from the version before it
+    and the day's batch, so none is overwritten while it is read. Returns the
+    last version.
     """
     loads = receipts.withColumn("_load", F.to_date("ingested_at"))
-    write_once(batch_deltas(loads, stores), f"{root}/deltas", partition_by=["_load"])
-    deltas = spark.read.parquet(f"{root}/deltas")
-    days = [r["_load"] for r in deltas.select("_load").distinct().orderBy("_load").collect()]
-    path = None
-    schema = _typed(deltas.drop("_load")).schema
-    for i, day in enumerate(days):
-        delta = deltas.where(F.col("_load") == F.lit(day)).drop("_load")
-        prev = spark.read.schema(schema).parquet(path) if path else None
-        nxt = f"{root}/summary/v{i:05d}"
-        write_once(fold_summary(prev, delta).coalesce(1), nxt)
-        path = nxt
-    if path is None:
-        return fold_summary(None, summarize_batch(receipts.limit(0), stores))
-    return spark.read.parquet(path)
+    publish(batch_deltas(loads, stores), f"{root}/deltas", partition_by=["_load"])
+    deltas = latest(spark, f"{root}/deltas")
+    summary = None
+    for row in deltas.select("_load").distinct().orderBy("_load").collect():
+        delta = deltas.where(F.col("_load") == F.lit(row["_load"])).drop("_load")
+        publish(fold_summary(summary, delta), f"{root}/summary")
+        summary = latest(spark, f"{root}/summary")
+    return fold_summary(None, summarize_batch(receipts.limit(0), stores)) if summary is None else summary
 
 
 def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,13 +315,13 @@ def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Raw receipts and lines to cleaned tables, rejected lines with a reason, and a
-    daily store summary. Every output is a deterministic overwrite, so a rerun
-    leaves the tables unchanged."""
+    daily store summary. A rerun publishes new versions;
+    on the same input they are equal."""
     t = Tables(spark, input_dir)
     stores = t.stores
     receipts = distinct_receipts(t.receipts).join(stores.select("store_id"), "store_id", "left_semi")
-    write_once(receipts, f"{output_dir}/receipts_clean")
-    clean_r = spark.read.parquet(f"{output_dir}/receipts_clean")
+    publish(receipts, f"{output_dir}/receipts_clean")
+    clean_r = latest(spark, f"{output_dir}/receipts_clean")
     lines = distinct_lines(t.receipt_lines)
     known_r = clean_r.select("receipt_id").withColumn("_r_ok", F.lit(True))
     known_p = t.products.select("product_id").withColumn("_p_ok", F.lit(True))
@@ -344,11 +330,11 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
               .when(F.col("product_id").isNull(), "missing_product")
               .when(F.col("_p_ok").isNull(), "unknown_product"))
     checked = checked.withColumn("reason", reason).drop("_r_ok", "_p_ok")
-    write_once(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
-    staged = spark.read.parquet(f"{output_dir}/_lines_checked")
-    write_once(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
-    write_once(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
-    clean_l = spark.read.parquet(f"{output_dir}/lines_clean")
+    publish(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
+    staged = latest(spark, f"{output_dir}/_lines_checked")
+    publish(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
+    publish(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
+    clean_l = latest(spark, f"{output_dir}/lines_clean")
 
     per_receipt = clean_l.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_value()).alias("_rev"))
     r = non_void(clean_r).join(stores.select("store_id", "timezone"), "store_id") \
@@ -358,9 +344,9 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
         F.count_if(F.col("status") == "REFUND").alias("refunds"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"))
-    write_once(summary, f"{output_dir}/daily_summary")
+    publish(summary, f"{output_dir}/daily_summary")
     names = ["receipts_clean", "lines_clean", "lines_rejected", "daily_summary"]
-    return {n: spark.read.parquet(f"{output_dir}/{n}") for n in names}
+    return {n: latest(spark, f"{output_dir}/{n}") for n in names}
 
 
 def receipts_refine_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,67 +1,76 @@
-"""Writing tables without ever deleting: each location is written once.
+"""Published tables: every write goes to a folder of its own and counts once it is committed.
 
-A location that already holds a committed table (a ``_SUCCESS`` marker) is
-left as it is, which makes reruns and replayed micro-batches no-ops. An
-existing location with data but no marker is an interrupted write of unknown
-content and is reported, never removed.
+A published table is a folder with ``data`` (one folder per write) and
+``commits`` (one empty file per committed write, its name holding order, key
+and folder). Readers follow the commits, so an interrupted write is never seen
+and never in the way, a repeated job adds a new version, and nothing has to be
+deleted. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def write_new(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+              options: dict | None = None) -> None:
+    """Write plain files to ``path``, which must not exist or be empty; else ``FileExistsError``."""
+    fs, p = _fs(df.sparkSession, path)
+    if fs.exists(p) and len(fs.listStatus(p)):
+        raise FileExistsError(f"{path} holds data already; choose a new location")
+    df.write.mode("append").format(fmt).options(**(options or {})).partitionBy(*(partition_by or [])).save(path)
 
-def committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
-
-def has_data(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+def commits(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """Key and data folder of each committed write, oldest first."""
+    fs, p = _fs(spark, f"{table}/commits")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return [(key, f"{table}/data/part={folder}") for _, key, folder in (name.split("~") for name in names)]
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-               options: dict | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a committed table is already there.
+def publish(df: DataFrame, table: str, key: str = "", partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as the next part or version of ``table`` and commit it.
 
-    Returns True when it wrote. Appends into a missing or empty location, so
-    nothing that exists is ever deleted.
+    A write with a ``key`` that is committed already is skipped, which makes
+    replayed micro-batches harmless. Returns whether it wrote.
     """
     spark = df.sparkSession
-    if committed(spark, path):
+    done = commits(spark, table)
+    if key and any(k == key for k, _ in done):
         return False
-    if has_data(spark, path):
-        raise FileExistsError(f"{path} holds data from an interrupted write; choose a new location")
-    w = df.write.mode("append").format(fmt).options(**(options or {}))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
+    folder = uuid.uuid4().hex
+    df.write.partitionBy(*(partition_by or [])).parquet(f"{table}/data/part={folder}")
+    fs, p = _fs(spark, f"{table}/commits/{len(done):09d}~{key}~{folder}")
+    fs.create(p, False).close()
     return True
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` sub-folders directly under ``path``."""
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+def latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a published table."""
+    done = commits(spark, table)
+    if not done:
+        raise FileNotFoundError(f"nothing is published at {table}")
+    return spark.read.parquet(done[-1][1])
+
+
+def all_parts(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """All committed writes of a published table together."""
+    empty = spark.createDataFrame([], schema)
+    folders = [folder for _, folder in commits(spark, table)]
+    if not folders:
+        return empty
+    return spark.read.schema(empty.schema).option("basePath", f"{table}/data").parquet(*folders).select(empty.columns)
+
+
+def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's key: the stream's own id, kept in its checkpoint, and the batch number."""
+    stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return f"{stream}-{batch_id}"
