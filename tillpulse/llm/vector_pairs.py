@@ -5,7 +5,8 @@ nearest of a few centres, the tree's top level; a vector meets another
 centre's vectors only if that centre's covering radius lets one be near
 enough. What has to meet is cut into pairs of blocks, one task each. A task
 builds a cover tree per block, with nested levels of halving radii, and walks
-both together, dropping node pairs whose covering radii rule out a link.
+both together, dropping node pairs whose covering radii rule out a link. What
+is left in two nodes without children is compared by a matrix product.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from tillpulse.llm.linking import Forest, gather_links
 from tillpulse.session import cut_lineage
 from tillpulse.sources.tables import load_table
 
-RADII = (0.25, 0.5, 1.0)
 _SLACK = 1e-6
 
 
@@ -40,91 +40,65 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2.0 - 2.0 * (a @ b.T), 0.0))
 
 
+class Node:
+    """Vectors within ``reach`` of ``centre``, as ``rows`` or split into ``children``."""
+
+    def __init__(self, centre: np.ndarray, reach: float, rows: np.ndarray, children: list[Node]):
+        self.centre, self.reach, self.rows, self.children = centre, reach, rows, children
+
+
 class CoverTree:
-    """Nested levels over unit vectors, from single vectors up; each level's nodes are vectors of the one below."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        nodes = np.arange(len(vectors))
-        member = nodes.copy()  # the node of the current level that covers each vector
-        self.levels = []
-        for radius in RADII:
-            centre = self._cover(nodes, radius)
-            parent = np.zeros(len(vectors), dtype=np.int64)
-            parent[nodes] = centre
-            above = np.unique(centre)
-            children = nodes[np.argsort(centre, kind="stable")]
-            counts = np.bincount(np.searchsorted(above, centre), minlength=len(above))
-            member = parent[member]
-            reach = np.zeros(len(vectors))
-            away = np.linalg.norm(vectors - vectors[member], axis=1)
-            np.maximum.at(reach, member, away)
-            self.levels.append((above, reach[above], children, np.append(0, np.cumsum(counts))))
-            nodes = above
-
-    def _cover(self, nodes: np.ndarray, radius: float) -> np.ndarray:
-        """For each node a centre within ``radius``; centres are nodes that no earlier centre covers."""
-        centre = np.full(len(nodes), -1)
-        while (open_ := np.flatnonzero(centre < 0)).size:
-            some = open_[:256]
-            near = distances(self.vectors[nodes[some]], self.vectors[nodes[some]]) <= radius
-            chosen, covered = [], np.zeros(len(some), dtype=bool)
-            for i in range(len(some)):
-                if not covered[i]:
-                    chosen.append(i)
-                    covered |= near[i]
-            far = distances(self.vectors[nodes[open_]], self.vectors[nodes[some[chosen]]])
-            best = far.argmin(axis=1)
-            within = far[np.arange(len(open_)), best] <= radius
-            centre[open_[within]] = nodes[some[chosen]][best[within]]
-            centre[some[chosen]] = nodes[some[chosen]]
-        return centre
-
-
-def _pairs(a_cut: np.ndarray, b_cut: np.ndarray, i: np.ndarray, j: np.ndarray, most: int) -> Iterator[tuple]:
-    """All child pairs of the node pairs ``(i, j)``, in portions of about ``most``."""
-    wide, high = np.diff(b_cut)[j], np.diff(a_cut)[i]
-    size = wide * high
-    first = 0
-    total = np.cumsum(size)
-    while first < len(i):
-        done = total[first - 1] if first else 0
-        last = max(int(np.searchsorted(total, done + most, side="right")), first + 1)
-        n = size[first:last]
-        node = np.repeat(np.arange(first, last), n)
-        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        yield a_cut[i[node]] + nth // wide[node], b_cut[j[node]] + nth % wide[node]
-        first = last
+    """Nested balls over unit vectors, each level with half the radius of the one above.
+
+    A ball is worth a node only if it holds ``least`` vectors. Others stay
+    together in one node of their parent's radius, which is compared by matrix
+    products: scattered vectors have no near neighbours that a ball could hold.
+    """
+
+    def __init__(self, vectors: np.ndarray, least: int = 64):
+        self.vectors, self.least = vectors, least
+        self.compact = vectors.astype(np.float32)
+        self.root = self._cover(np.arange(len(vectors)), vectors[0], 2.0)
+
+    def _cover(self, rows: np.ndarray, centre: np.ndarray, radius: float) -> Node:
+        reach = float(distances(self.vectors[rows], centre[None, :]).max())
+        children: list[Node] = []
+        if len(rows) >= 4 * self.least and reach > _SLACK:
+            open_ = rows
+            for pivot in rows[::4 * self.least]:
+                middle = self.vectors[pivot]
+                near = distances(self.vectors[open_], middle[None, :])[:, 0] <= radius / 2
+                if np.count_nonzero(near) >= self.least:
+                    children.append(self._cover(open_[near], middle, radius / 2))
+                    open_ = open_[~near]
+            if children and len(open_):
+                rest = float(distances(self.vectors[open_], centre[None, :]).max())
+                children.append(Node(centre, rest, open_, []))
+        return Node(centre, reach, rows, children)
 
 
 def dual_traversal(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of all pairs (row of ``a``, row of ``b``) whose cosine is ``cosine`` or more."""
     near = np.sqrt(2.0 - 2.0 * cosine) + _SLACK
-
-    def within(level: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        (p, p_reach, *_), (q, q_reach, *_) = a.levels[level], b.levels[level]
-        gap = np.linalg.norm(a.vectors[p[x]] - b.vectors[q[y]], axis=1)
-        return gap <= near + p_reach[x] + q_reach[y]
-
-    def down(level: int, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        _, _, a_children, a_cut = a.levels[level]
-        _, _, b_children, b_cut = b.levels[level]
-        for s, t in _pairs(a_cut, b_cut, x, y, 50_000):
-            s, t = a_children[s], b_children[t]
-            if level == 0:
-                linked = np.einsum("ij,ij->i", a.vectors[s], b.vectors[t]) >= cosine
-                yield s[linked], t[linked]
-            else:
-                s, t = np.searchsorted(a.levels[level - 1][0], s), np.searchsorted(b.levels[level - 1][0], t)
-                keep = within(level - 1, s, t)
-                yield from down(level - 1, s[keep], t[keep])
-
-    top = len(RADII) - 1
-    (p, p_reach, *_), (q, q_reach, *_) = a.levels[top], b.levels[top]
-    for at in range(0, len(p), 1000):
-        gap = distances(a.vectors[p[at:at + 1000]], b.vectors[q])
-        x, y = np.nonzero(gap <= near + p_reach[at:at + 1000, None] + q_reach[None, :])
-        yield from down(top, x + at, y)
+    open_ = [(a.root, b.root)]
+    while open_:
+        p, q = open_.pop()
+        if np.linalg.norm(p.centre - q.centre) > near + p.reach + q.reach:
+            continue
+        if p.children and (p.reach >= q.reach or not q.children):
+            open_ += [(child, q) for child in p.children]
+        elif q.children:
+            open_ += [(p, child) for child in q.children]
+        else:
+            right = b.compact[q.rows].T
+            for at in range(0, len(p.rows), 500):
+                rows = p.rows[at:at + 500]
+                # Single precision finds the candidates, double precision decides.
+                i, j = np.nonzero(a.compact[rows] @ right >= np.float32(cosine - 1e-4))
+                for first in range(0, len(i), 50_000):
+                    s, t = rows[i[first:first + 50_000]], q.rows[j[first:first + 50_000]]
+                    linked = np.einsum("ij,ij->i", a.vectors[s], b.vectors[t]) >= cosine
+                    yield s[linked], t[linked]
 
 
 def _join_blocks(cosine: float):
@@ -150,7 +124,7 @@ def _join_blocks(cosine: float):
     return join
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4000, most_centres: int = 500) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 10_000, most_centres: int = 500) -> DataFrame:
     """Links and groups of vectors whose cosine is ``cosine`` or more.
 
     ``vectors`` has a unique ``vec_id`` (rows without one are left out) and an ``embedding`` (array);
