@@ -44,3 +44,24 @@ def test_device_windows_run_in_time_slices(spark, sf_dir):
 def test_member_top_two_is_limited_before_the_shuffle(spark, sf_dir):
     plan = _plan(members.member_last_two_receipts(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("fn, column", [(members.buyers_both_quarters, "opened_at"), (members.lapsed_buyers, "opened_at"),
+                                        (sales.store_param_query, "store_id")])
+def test_filters_pass_below_the_deduplication(spark, sf_dir, fn, column):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        scans = [line for line in _plan(fn(spark, sf_dir)).split("\n") if "receipts.parquet" in line]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert scans and all(f"({column}," in line.split("PushedFilters:")[1] for line in scans)
+
+
+@pytest.mark.parametrize("fn", [telemetry.payload_fields, telemetry.payload_quarantine, telemetry.gateway_daily_health])
+def test_payloads_are_parsed_once(spark, sf_dir, fn):
+    assert _plan(fn(spark, sf_dir)).count("from_json(") == 1
+
+
+def test_clean_readings_shuffle_only_needed_columns(spark, sf_dir):
+    plan = _plan(telemetry.device_uptime_daily(spark, sf_dir))
+    assert plan.count("Sort [msg_id") == 1 and "seq" not in plan and "unit" not in plan

@@ -6,7 +6,7 @@ no copy of this package on their path.
 """
 
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,21 +26,22 @@ def fahrenheit_to_celsius(value: Column, unit: Column) -> Column:
     return _celsius_udf()(value, unit)
 
 
-def _weighted_mean_udf():
-    import pandas as pd
-
-    def wmean(value: pd.Series, weight: pd.Series) -> float:
-        total = weight.sum()
-        if total == 0:
-            return float("nan")
-        return float((value * weight).sum() / total)
+def weighted_mean(df: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Rows ``n``, total ``weight`` and weighted ``mean`` of ``value`` per ``key``.
 
-    return F.pandas_udf(wmean, T.DoubleType())
+    The user function adds up each Arrow batch by key and built-in sums add up
+    the batches, so no group is ever held whole. The mean is null where the weights add up to 0.
+    """
 
+    def add_up(batches):
+        for rows in batches:
+            rows["total"] = rows["value"] * rows["weight"]
+            yield rows.groupby("key", as_index=False).agg(n=("weight", "size"), weight=("weight", "sum"), total=("total", "sum"))
 
-def weighted_mean(value: str, weight: str) -> Column:
-    """Grouped aggregate: ``sum(value * weight) / sum(weight)`` of one group."""
-    return _weighted_mean_udf()(F.col(value), F.col(weight))
+    columns = [F.col(key).alias("key"), F.col(value).cast("double").alias("value"), F.col(weight).cast("double").alias("weight")]
+    sums = df.select(*columns).mapInPandas(add_up, f"key {df.schema[key].dataType.simpleString()}, n long, weight double, total double")
+    return sums.groupBy(F.col("key").alias(key)).agg(
+        F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.try_divide(F.sum("total"), F.sum("weight")).alias("mean"))
 
 
 def _text_udf(casefold: bool):

@@ -72,35 +72,39 @@ def validate_readings(raw: DataFrame) -> DataFrame:
 def good_readings(raw: DataFrame, payload_fields: bool = True) -> DataFrame:
     """Clean messages with the metric normalised; not deduplicated.
 
-    With ``payload_fields`` the payload's bat, rssi and gw are parsed too.
+    With ``payload_fields`` the payload is parsed too, once, for its bat, rssi and gw.
     """
     checked = validate_readings(raw).where(F.col("reason").isNull())
     cols = ["msg_id", "device_id", F.col("metric_norm").alias("metric"), "value", "unit",
             "event_ts", "enqueued_ts", "seq"]
     if payload_fields:
-        parsed = F.from_json(F.col("payload"), PAYLOAD_DDL)
-        cols += [parsed["bat"].alias("bat"), parsed["rssi"].alias("rssi"), parsed["gw"].alias("gw")]
+        checked = checked.withColumn("_p", F.from_json("payload", "bat int, rssi int, gw string"))
+        cols += ["_p.bat", "_p.rssi", "_p.gw"]
     return checked.select(*cols)
 
 
 def first_delivery(df: DataFrame, key: str = "msg_id", order: str = "enqueued_ts") -> DataFrame:
     """Keep, per key, the copy with the smallest ``order`` value.
 
-    An aggregate (partial on the map side) rather than a window, so hot keys
-    are combined before the shuffle.
+    Copies are rare, so combining rows before the shuffle would save nothing;
+    rows are dealt out by key first and sorted once.
     """
     cols = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
+    picked = df.repartition(key).groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def clean_readings(raw: DataFrame, payload_fields: bool = False) -> DataFrame:
+def clean_readings(raw: DataFrame, *columns: str) -> DataFrame:
     """Validated, deduplicated sensor readings: one row per msg_id, first delivery kept.
 
-    Payload fields are parsed only when asked for, so jobs that do not need
-    them neither parse nor shuffle them.
+    Has msg_id, enqueued_ts and the named ``columns``, of which bat, rssi and gw
+    come from the payload; without names, all columns but those three. Name
+    what a job needs: only that is shuffled.
     """
-    return first_delivery(good_readings(raw, payload_fields))
+    good = good_readings(raw, payload_fields=not {"bat", "rssi", "gw"}.isdisjoint(columns))
+    if columns:
+        good = good.select("msg_id", "enqueued_ts", *columns)
+    return first_delivery(good)
 
 
 def to_celsius(value: str = "value", unit: str = "unit") -> Column:

@@ -6,7 +6,7 @@ counts AS (
   UNION ALL SELECT 'member_ref', count(*) FROM r WHERE member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM members)
                 AND member_id NOT IN (SELECT member_id FROM member_updates)
   UNION ALL SELECT 'closed_before_opened', count(*) FROM r WHERE closed_at < opened_at
-  UNION ALL SELECT 'total_mismatch', count(*) FROM r LEFT JOIN tot ON r.receipt_id = tot.receipt_id WHERE r.total_amount <> coalesce(tot.s, 0)
+  UNION ALL SELECT 'total_mismatch', count(*) FROM r LEFT JOIN tot ON r.receipt_id = tot.receipt_id WHERE abs(r.total_amount - coalesce(tot.s, 0)) > 0.005
   UNION ALL SELECT 'refund_without_origin', count(*) FROM r WHERE status = 'REFUND' AND orig_receipt_id IS NULL
   UNION ALL SELECT 'duplicate_line_rows', (SELECT count(*) FROM receipt_lines) - (SELECT count(*) FROM l)
   UNION ALL SELECT 'line_key', count(*) FROM (SELECT receipt_id, line_no FROM l GROUP BY 1, 2 HAVING count(*) >= 2)

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from tillpulse.operators.cleaning import distinct_receipts, non_void
 from tillpulse.operators.graph import connected_components, forest_roots
+from tillpulse.operators.joins import asof_join
 from tillpulse.operators.ranking import positions, tile
 from tillpulse.operators.series import previous_rows, running_sum
 from tillpulse.session import fresh_dir
@@ -28,25 +29,28 @@ def _member_receipts(t: Tables) -> DataFrame:
     return distinct_receipts(non_void(t.receipts).where(F.col("member_id").isNotNull()))
 
 
-def _buyers(t: Tables, period: tuple[str, str]) -> DataFrame:
-    lo, hi = (F.lit(x).cast("timestamp") for x in period)
-    r = _member_receipts(t).where((F.col("opened_at") >= lo) & (F.col("opened_at") < hi))
-    return r.select("member_id").distinct()
+def _buyers(t: Tables, *periods: tuple[str, str]) -> DataFrame:
+    """Members with a non-void receipt in any of the periods. Copies of a receipt
+    add no member, so the filters apply to the scan and one distinct is enough."""
+    inside = F.lit(False)
+    for period in periods:
+        lo, hi = (F.lit(x).cast("timestamp") for x in period)
+        inside = inside | ((F.col("opened_at") >= lo) & (F.col("opened_at") < hi))
+    return non_void(t.receipts).where(F.col("member_id").isNotNull() & inside).select("member_id").distinct()
 
 
 def buyers_either_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return _buyers(t, Q1).union(_buyers(t, Q2)).distinct()
+    return _buyers(Tables(spark, base_dir), Q1, Q2)
 
 
 def buyers_both_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _buyers(t, Q1).intersect(_buyers(t, Q2))
+    return _buyers(t, Q1).join(_buyers(t, Q2), "member_id", "left_semi")
 
 
 def lapsed_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _buyers(t, Q1).subtract(_buyers(t, Q2))
+    return _buyers(t, Q1).join(_buyers(t, Q2), "member_id", "left_anti")
 
 
 def members_who_bought(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +148,57 @@ def member_rfm(spark: SparkSession, base_dir: str, period_end: str = "2025-07-01
                     seg.alias("segment"))
 
 
+def member_rfm_history(spark: SparkSession, base_dir: str, first: str = "2025-01-01", last: str = "2025-06-01") -> DataFrame:
+    """Each month's RFM segments from all receipts up to the month's end, with the
+    member's segment of the month before.
+
+    Receipts are summed per member and month first; each sum then counts in
+    its own and all later months.
+    """
+    lo, hi = (F.lit(x).cast("date") for x in (first, last))
+    monthly = _member_receipts(Tables(spark, base_dir)) \
+        .where(F.col("opened_at") < F.add_months(hi, 1).cast("timestamp")) \
+        .groupBy("member_id", F.greatest(F.trunc("opened_at", "month"), lo).alias("_from")).agg(
+            F.max("opened_at").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_money"))
+    s = monthly.withColumn("month", F.explode(F.sequence("_from", hi, F.expr("interval 1 month")))) \
+        .groupBy("month", "member_id").agg(
+            F.datediff(F.add_months("month", 1), F.to_date(F.max("_last"))).cast("int").alias("recency_days"),
+            F.sum("_n").alias("frequency"), F.sum("_money").cast("double").alias("monetary"))
+    for name, order in (("r_score", F.desc("recency_days")), ("f_score", F.asc("frequency")), ("m_score", F.asc("monetary"))):
+        s = positions(s, ["month"], [order, F.asc("member_id")]) \
+            .withColumn(name, tile(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
+    s = s.withColumn("segment", F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]))
+    # Once bought, a member is in every later month, so the row before is the month before.
+    before = F.lag("segment").over(Window.partitionBy("member_id").orderBy("month"))
+    return s.select("month", "member_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
+                    "segment", before.alias("prev_segment"))
+
+
+def revenue_by_tier_held(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue by the tier each member held when buying.
+
+    Of a member's changes up to the purchase the latest in feed order decides,
+    and a deleted member counts as 'left'; without changes the snapshot's tier
+    holds. Receipts are summed per member, month and change before the snapshot
+    is joined, so a very active card is a few rows there.
+    """
+    t = Tables(spark, base_dir)
+    newest = F.max("change_seq").over(Window.partitionBy("member_id").orderBy("changed_at"))
+    held = F.when(F.col("op") == "D", "left").otherwise(F.coalesce("tier", F.lit("unknown")))
+    # A change that arrives after a later one in feed order never decides.
+    changes = t.member_updates.dropDuplicates(["change_seq"]).withColumn("_newest", newest) \
+        .where(F.col("change_seq") == F.col("_newest")).select("member_id", "changed_at", "change_seq", held.alias("_held"))
+    r = _member_receipts(t).select("member_id", "opened_at", "total_amount")
+    r = asof_join(r, changes, by="member_id", left_ts="opened_at", right_ts="changed_at",
+                  right_tiebreak="change_seq", right_cols=["_held"])
+    sums = r.groupBy(F.trunc("opened_at", "month").alias("month"), "member_id", "_held").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_money"))
+    tier = F.coalesce("_held", "tier", F.lit("unknown"))
+    return sums.join(t.members.select("member_id", "tier"), "member_id", "left").groupBy("month", tier.alias("tier")).agg(
+        F.sum("_n").alias("receipts"), F.count_distinct("member_id").alias("members"),
+        F.sum("_money").cast("double").alias("revenue"))
+
+
 def member_spend_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deciles, percent rank and cumulative share of spend within tier.
 

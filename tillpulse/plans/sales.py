@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from tillpulse.functions.calendar import local_date, month_start, whole_seconds_between
 from tillpulse.functions.stats import finite_or_null
+from tillpulse.functions.udfs import weighted_mean
 from tillpulse.operators.cleaning import (
     STAFF_MEMBER_ID, distinct_lines, distinct_receipts, line_value, non_void,
 )
@@ -180,7 +181,7 @@ def late_receipt_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
 def refund_origin_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     r = _receipts(t)
-    refunds = r.where(F.col("status") == "REFUND").select(
+    refunds = _receipts(t, "status = 'REFUND'").select(
         "receipt_id", "orig_receipt_id", "store_id", "opened_at", "total_amount")
     orig = r.select(F.col("receipt_id").alias("o_id"), F.col("store_id").alias("o_store"),
                     F.col("opened_at").alias("o_opened"), F.col("total_amount").alias("o_total"))
@@ -507,7 +508,7 @@ def store_channel_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 STORE_RECEIPTS_SQL = """
-SELECT receipt_id, opened_at, member_id, total_amount
+SELECT DISTINCT receipt_id, opened_at, member_id, total_amount
 FROM IDENTIFIER(:view)
 WHERE store_id = :store_id AND status = 'COMPLETED'
   AND opened_at >= :start_ts AND opened_at < :end_ts
@@ -516,12 +517,14 @@ WHERE store_id = :store_id AND status = 'COMPLETED'
 
 def store_param_query(spark: SparkSession, base_dir: str, store_id: int = 1001,
                       start: str = "2025-03-01 00:00:00", end: str = "2025-04-01 00:00:00") -> DataFrame:
-    """A parameterised SQL text: values are bound as named parameters, never pasted in."""
+    """A parameterised SQL text: values are bound as named parameters, never pasted in.
+
+    Copies of a receipt collapse after the filters, which therefore reach the scan."""
     import datetime as dt
 
     t = Tables(spark, base_dir)
     view = "receipts_" + fresh_dir(spark, "v").rsplit("-", 1)[-1]
-    _receipts(t).createOrReplaceTempView(view)
+    t.receipts.createOrReplaceTempView(view)
     utc = dt.timezone.utc
     args = {
         "view": view,
@@ -532,26 +535,11 @@ def store_param_query(spark: SparkSession, base_dir: str, store_id: int = 1001,
     return spark.sql(STORE_RECEIPTS_SQL, args=args)
 
 
-def weighted_avg_price(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFrame:
-    """Quantity-weighted average price through a user aggregate (a grouped pandas UDF).
-
-    Pandas aggregates have no partial step, so each product's lines are first
-    split into ``shards`` hash shards; the user aggregate runs per shard and
-    the shard averages are combined by weight with built-in sums.
-    """
-    from tillpulse.functions.udfs import weighted_mean
-
-    t = Tables(spark, base_dir)
-    lines = _lines(t).where((F.col("qty") > 0) & F.col("product_id").isNotNull()) \
-        .select("product_id", F.col("qty").cast("double").alias("q"), F.col("unit_price").cast("double").alias("p"),
-                F.pmod(F.xxhash64("receipt_id", "line_no", "scanned_at"), F.lit(shards)).alias("_shard"))
-    keys = ["product_id", "_shard"]
-    avg = lines.groupBy(*keys).agg(weighted_mean("p", "q").alias("_avg"))
-    weight = lines.groupBy(*keys).agg(F.sum("q").alias("_w"), F.count(F.lit(1)).alias("_n"))
-    part = avg.join(weight, keys)
-    return part.groupBy("product_id").agg(
-        F.sum("_n").cast("long").alias("lines"), F.sum("_w").alias("qty"),
-        (F.sum(F.col("_avg") * F.col("_w")) / F.sum("_w")).alias("avg_price"))
+def weighted_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity-weighted average price through a user aggregate (see ``weighted_mean``)."""
+    lines = _lines(Tables(spark, base_dir)).where((F.col("qty") > 0) & F.col("product_id").isNotNull())
+    return weighted_mean(lines, "product_id", "unit_price", "qty").select(
+        "product_id", F.col("n").alias("lines"), F.col("weight").alias("qty"), F.col("mean").alias("avg_price"))
 
 
 def price_change_effect(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:

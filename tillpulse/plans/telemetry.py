@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tillpulse.functions.udfs import fahrenheit_to_celsius as celsius_udf
 from tillpulse.operators.cleaning import (
     PAYLOAD_DDL, SENTINEL_VALUE, EARLIEST_VALID_EVENT, clean_readings, distinct_receipts, first_delivery,
+    good_readings,
     non_void, normalized_metric, payload_is_object, to_celsius,
 )
 from tillpulse.operators.joins import skew_safe_join
@@ -23,18 +24,18 @@ from tillpulse.sources.tables import Tables
 from tillpulse.sources.storage import publish
 
 
-def _clean(t: Tables) -> DataFrame:
-    return clean_readings(t.readings)
+def _clean(t: Tables, *columns: str) -> DataFrame:
+    return clean_readings(t.readings, *columns)
 
 
 def _temperatures_c(t: Tables) -> DataFrame:
-    r = _clean(t).where(F.col("metric") == "temperature")
+    r = _clean(t, "device_id", "metric", "value", "unit").where(F.col("metric") == "temperature")
     return r.withColumn("value_c", to_celsius()).join(t.devices.select("device_id", "device_type"), "device_id")
 
 
 def device_metric_summary(spark: SparkSession, base_dir: str, min_readings: int = 100) -> DataFrame:
     t = Tables(spark, base_dir)
-    r = _clean(t).join(t.devices.select("device_id", "device_type"), "device_id")
+    r = _clean(t, "device_id", "metric", "value").join(t.devices.select("device_id", "device_type"), "device_id")
     return r.groupBy("device_type", "metric").agg(
         F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("avg_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
@@ -80,7 +81,7 @@ def temperature_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_metric_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long readings to one wide row per device and hour: a conditional aggregate per metric."""
-    r = _clean(Tables(spark, base_dir))
+    r = _clean(Tables(spark, base_dir), "device_id", "metric", "value", "event_ts")
 
     def of(metric: str):
         return F.when(F.col("metric") == metric, F.col("value"))
@@ -95,7 +96,7 @@ def hourly_metric_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-group mean and deviation as a (map-side combined) aggregate joined back,
     instead of a window that would put each hot device in one task."""
-    r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "value")
+    r = _clean(Tables(spark, base_dir), "device_id", "metric", "value").select("msg_id", "device_id", "metric", "value")
     stats = r.groupBy("device_id", "metric").agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
     j = r.join(stats, ["device_id", "metric"])
     z = F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0), (F.col("value") - F.col("_mean")) / F.col("_sd"))
@@ -104,33 +105,23 @@ def device_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fahrenheit_to_celsius(spark: SparkSession, base_dir: str) -> DataFrame:
     """Celsius through the user column function (a pandas UDF)."""
-    r = _clean(Tables(spark, base_dir)).where(F.col("metric") == "temperature")
+    r = _clean(Tables(spark, base_dir), "device_id", "metric", "unit", "value").where(F.col("metric") == "temperature")
     return r.select("msg_id", "device_id", "unit", "value", celsius_udf(F.col("value"), F.col("unit")).alias("value_c"))
 
 
-def _payload(col: str = "payload"):
-    return F.from_json(F.col(col), PAYLOAD_DDL)
-
-
 def payload_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = Tables(spark, base_dir).readings.where(payload_is_object())
-    p = _payload()
-    out = r.select("msg_id", "enqueued_ts", p["bat"].alias("bat"), p["rssi"].alias("rssi"), p["gw"].alias("gw"),
-                   p["diag"]["err"].alias("diag_err"), F.length(p["diag"]["trace"]).cast("int").alias("trace_len"))
+    r = Tables(spark, base_dir).readings.where(payload_is_object()).withColumn("_p", F.from_json("payload", PAYLOAD_DDL))
+    out = r.select("msg_id", "enqueued_ts", "_p.bat", "_p.rssi", "_p.gw", F.col("_p.diag.err").alias("diag_err"),
+                   F.length("_p.diag.trace").cast("int").alias("trace_len"))
     return out.withColumn("slim", F.to_json(F.struct("bat", "rssi", "gw")))
 
 
 def quarantine_payloads(raw: DataFrame) -> DataFrame:
     """Parsed payload fields; rows whose payload is not a JSON object keep it raw in ``corrupt``."""
-    bad = F.col("payload").isNotNull() & ~payload_is_object()
-    p = _payload()
-
-    def field(c):
-        return F.when(~bad, c)
-
-    return raw.select("msg_id", "enqueued_ts", field(p["bat"]).alias("bat"), field(p["rssi"]).alias("rssi"),
-                      field(p["gw"]).alias("gw"), field(p["diag"]["err"]).alias("diag_err"),
-                      F.when(bad, F.col("payload")).alias("corrupt"))
+    checked = raw.withColumn("_bad", F.col("payload").isNotNull() & ~payload_is_object()) \
+        .withColumn("_p", F.when(~F.col("_bad"), F.from_json("payload", PAYLOAD_DDL)))
+    return checked.select("msg_id", "enqueued_ts", "_p.bat", "_p.rssi", "_p.gw", F.col("_p.diag.err").alias("diag_err"),
+                          F.when(F.col("_bad"), F.col("payload")).alias("corrupt"))
 
 
 def run_payload_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str) -> DataFrame:
@@ -157,7 +148,7 @@ def reading_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     Neighbours are found inside hourly slices of each series and across slice
     edges from per-slice summaries, so a busy device is spread over many tasks.
     """
-    r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value", "seq")
+    r = _clean(Tables(spark, base_dir), "device_id", "metric", "event_ts", "value", "seq").select("msg_id", "device_id", "metric", "event_ts", "value", "seq")
     keys, order = ["device_id", "metric"], list(_SERIES_ORDER)
     r = neighbours(r, keys, order, _hour(), ["value", "event_ts"])
     prev = F.col("_prev")["value"]
@@ -178,7 +169,7 @@ def reading_forward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_trailing_24h(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _clean(Tables(spark, base_dir)).select("msg_id", "device_id", "metric", "event_ts", "value")
+    r = _clean(Tables(spark, base_dir), "device_id", "metric", "event_ts", "value").select("msg_id", "device_id", "metric", "event_ts", "value")
     out = trailing_totals(r, ["device_id", "metric"], "event_ts", 86_400_000_000,
                           {"n_24h": F.lit(1), "total": F.col("value").cast("decimal(28,9)")})
     return out.select("msg_id", "device_id", "metric", "event_ts", "n_24h",
@@ -194,17 +185,18 @@ def message_loss_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silent_devices(spark: SparkSession, base_dir: str, since: str = "2025-06-24 00:00:00") -> DataFrame:
+    """Active devices not heard from since ``since``. Redelivered messages do not
+    change when a device was last seen, so one aggregate over valid messages is enough."""
     t = Tables(spark, base_dir)
-    c = _clean(t)
-    recent = c.where(F.col("event_ts") >= F.lit(since).cast("timestamp")).select("device_id").distinct()
-    last = c.groupBy("device_id").agg(F.max("event_ts").alias("last_seen"))
+    last = good_readings(t.readings, payload_fields=False).groupBy("device_id").agg(F.max("event_ts").alias("last_seen"))
     active = t.devices.where(F.col("status") == "active").select("device_id", "store_id", "device_type")
-    return active.join(recent, "device_id", "left_anti").join(last, "device_id", "left")
+    silent = F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(since).cast("timestamp"))
+    return active.join(last, "device_id", "left").where(silent)
 
 
 def device_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free daily counts: each device's day range is expanded, then counts left-joined."""
-    c = _clean(Tables(spark, base_dir)).withColumn("day", F.to_date("event_ts"))
+    c = _clean(Tables(spark, base_dir), "device_id", "event_ts").withColumn("day", F.to_date("event_ts"))
     daily = c.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("_n"))
     span = daily.groupBy("device_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     days = span.select("device_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
@@ -222,7 +214,7 @@ def cold_chain_minutes(spark: SparkSession, base_dir: str, cap_minutes: float =
     t = Tables(spark, base_dir)
     dev = t.devices.where(F.col("min_ok").isNotNull() | F.col("max_ok").isNotNull()) \
         .select("device_id", "min_ok", "max_ok")
-    r = _clean(t).where(F.col("metric") == "temperature").join(dev, "device_id")
+    r = _clean(t, "device_id", "metric", "event_ts", "value", "seq").where(F.col("metric") == "temperature").join(dev, "device_id")
     r = neighbours(r, ["device_id"], list(_SERIES_ORDER), _hour(), ["event_ts"])
     gap_min = (F.unix_micros(F.col("_next")["event_ts"]) - F.unix_micros("event_ts")) / 60_000_000
     r = r.withColumn("_cover", F.least(gap_min, F.lit(cap_minutes))).withColumn("_out", out_of_range())
@@ -233,7 +225,7 @@ def cold_chain_minutes(spark: SparkSession, base_dir: str, cap_minutes: float =
 
 def traffic_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    visits = _clean(t).where(F.col("metric") == "people_count") \
+    visits = _clean(t, "device_id", "metric", "event_ts", "value").where(F.col("metric") == "people_count") \
         .join(t.devices.select("device_id", "store_id"), "device_id") \
         .groupBy("store_id", F.date_trunc("hour", "event_ts").alias("hour")).agg(F.sum("value").alias("_v"))
     sales = distinct_receipts(non_void(t.receipts)) \
@@ -265,7 +257,7 @@ LOW_BATTERY = 20
 def gateway_daily_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily health of each message gateway: traffic, devices heard, signal
     strength and how many of its devices report a low battery."""
-    r = clean_readings(Tables(spark, base_dir).readings, payload_fields=True).where(F.col("gw").isNotNull())
+    r = _clean(Tables(spark, base_dir), "device_id", "event_ts", "bat", "rssi", "gw").where(F.col("gw").isNotNull())
     return r.groupBy("gw", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("device_id").alias("devices"),
@@ -278,7 +270,31 @@ def gateway_daily_health(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_uptime_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device and UTC day with clean readings: hours heard from (out of 24)
     and the uptime share, for spotting devices that report intermittently."""
-    c = _clean(Tables(spark, base_dir))
+    c = _clean(Tables(spark, base_dir), "device_id", "event_ts")
     hours = c.select("device_id", F.to_date("event_ts").alias("day"), F.hour("event_ts").alias("h")).distinct()
     return hours.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("hours_up")) \
         .withColumn("uptime", F.col("hours_up") / 24.0)
+
+
+def device_battery_trend(spark: SparkSession, base_dir: str, low: int = LOW_BATTERY, soon_days: int = 30) -> DataFrame:
+    """Battery trend per device, from a least-squares line through its reported
+    levels, flagging devices that are low or due to run out within ``soon_days``."""
+    r = _clean(Tables(spark, base_dir), "device_id", "event_ts", "seq", "bat").where(F.col("bat").isNotNull())
+
+    def days(ts) -> F.Column:
+        return F.unix_micros(ts) / F.lit(86_400_000_000.0)
+
+    x, y = days("event_ts"), F.col("bat").cast("double")
+    a = r.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.max(F.struct("event_ts", "seq", "msg_id", "bat")).alias("_last"),
+        F.min("event_ts").alias("_first_ts"), (F.min("bat") == F.max("bat")).alias("_flat"),
+        F.covar_pop(x, y).alias("_cov"), F.var_pop(x).alias("_var"), F.avg(x).alias("_x"), F.avg(y).alias("_y"))
+    slope = F.when(F.col("_first_ts") < F.col("_last.event_ts"),
+                   F.when(F.col("_flat"), 0.0).otherwise(F.try_divide("_cov", "_var")))
+    a = a.withColumn("slope_per_day", slope)
+    level = F.col("_y") + F.col("slope_per_day") * (days("_last.event_ts") - F.col("_x"))
+    left = F.when(F.col("slope_per_day") < 0, F.greatest(F.try_divide(level, -F.col("slope_per_day")), F.lit(0.0)))
+    return a.withColumn("days_left", left).select(
+        "device_id", "readings", F.col("_last.event_ts").alias("last_ts"), F.col("_last.bat").alias("last_bat"),
+        "slope_per_day", "days_left",
+        ((F.col("_last.bat") < low) | F.coalesce(F.col("days_left") <= soon_days, F.lit(False))).alias("at_risk"))

@@ -8,6 +8,7 @@ to a fresh location and never overwrites a path it is reading.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,7 +200,11 @@ def _violations(rule: str, df: DataFrame, receipt: str = "receipt_id", line: str
 
 
 def receipt_exceptions(t: Tables) -> DataFrame:
-    """Every violating row with the rule it breaks."""
+    """Every violating row with the rule it breaks.
+
+    Sums of line values have fractions of a cent; totals are kept in cents, so
+    only a difference of more than half a cent is a mismatch.
+    """
     raw_r, raw_l = t.receipts, t.receipt_lines
     r = distinct_receipts(raw_r)
     lines = distinct_lines(raw_l)
@@ -207,8 +212,9 @@ def receipt_exceptions(t: Tables) -> DataFrame:
     known_members = t.members.select("member_id").unionByName(t.member_updates.select("member_id")).distinct()
     line_totals = lines.groupBy("receipt_id").agg(F.sum(line_value()).alias("_sum"))
     mism = r.join(line_totals, "receipt_id", "left") \
-        .where(F.col("total_amount") != F.coalesce("_sum", F.lit(0))).drop("_sum")
-    pair_keys = lines.groupBy("receipt_id", "line_no").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
+        .where(F.abs(F.col("total_amount") - F.coalesce("_sum", F.lit(0))) > F.lit(Decimal("0.005"))).drop("_sum")
+    same_key = F.count(F.lit(1)).over(Window.partitionBy("receipt_id", "line_no"))
+    repeated_keys = lines.withColumn("_rows", same_key).where("_rows >= 2").drop("_rows")
     parts: Iterable[DataFrame] = [
         _violations("duplicate_receipt_rows", raw_r.exceptAll(raw_r.distinct())),
         _violations("store_ref", r.join(stores, "store_id", "left_anti")),
@@ -217,7 +223,7 @@ def receipt_exceptions(t: Tables) -> DataFrame:
         _violations("total_mismatch", mism),
         _violations("refund_without_origin", r.where((F.col("status") == "REFUND") & F.col("orig_receipt_id").isNull())),
         _violations("duplicate_line_rows", raw_l.exceptAll(raw_l.distinct()), line="line_no"),
-        _violations("line_key", pair_keys, line="line_no"),
+        _violations("line_key", repeated_keys, line="line_no"),
         _violations("product_ref", lines.join(t.products.select("product_id"), "product_id", "left_anti"), line="line_no"),
         _violations("orphan_line", lines.join(r.select("receipt_id"), "receipt_id", "left_anti"), line="line_no"),
     ]
@@ -228,9 +234,14 @@ def receipt_exceptions(t: Tables) -> DataFrame:
 
 
 def run_receipt_constraints(spark: SparkSession, input_dir: str, exceptions_dir: str) -> DataFrame:
-    """Write the exceptions table, then count violations per rule from it."""
+    """Write the exceptions table, then count violations per rule from it.
+
+    Every row counts once, but for ``line_key``, where the rows that share a key are one violation.
+    """
     publish(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
-    return latest(spark, exceptions_dir).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+    shared_key = F.when(F.col("rule") == "line_key", F.struct("receipt_id", "line_no"))
+    return latest(spark, exceptions_dir).groupBy("rule").agg(
+        F.when(F.col("rule") == "line_key", F.count_distinct(shared_key)).otherwise(F.count(F.lit(1))).alias("violations"))
 
 
 def receipt_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
