@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["stores", "categories", "products", "price_changes", "devices", "readings", "members",
-          "member_updates", "receipts", "receipt_lines"]
+          "member_updates", "receipts", "receipt_lines", "gateways"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

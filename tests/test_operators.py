@@ -41,12 +41,20 @@ def test_skew_safe_join_equals_plain_join(spark):
                                 "id long, k long, v double")
     small = spark.createDataFrame([(k, f"d{k}") for k in range(6)], "k long, name string")
     plain = big.join(small, "k").select("id", "k", "v", "name")
-    salted = skew_safe_join(big, small, "k", salts=8).select("id", "k", "v", "name")
+    salted = skew_safe_join(big, small, "k").select("id", "k", "v", "name")
     assert sorted(plain.collect()) == sorted(salted.collect())
-    left = skew_safe_join(big, small, "k", how="left", salts=8).select("id", "k", "v", "name")
+    left = skew_safe_join(big, small, "k", how="left").select("id", "k", "v", "name")
     assert sorted(left.collect(), key=str) == sorted(big.join(small, "k", "left").select("id", "k", "v", "name").collect(), key=str)
 
 
+def test_skew_safe_join_takes_known_counts_of_several_keys(spark):
+    big = spark.createDataFrame([(i, 1 if i % 10 else i % 7, "a" if i % 2 else "b") for i in range(500)],
+                                "id long, k long, m string")
+    sums = big.groupBy("k", "m").agg(F.count("*").alias("count"), F.max("id").alias("top"))
+    got = skew_safe_join(big, sums, ["k", "m"], counts=sums.select("k", "m", "count"), heavy_share=0.01)
+    assert sorted(got.select("id", "top").collect()) == sorted(big.join(sums, ["k", "m"]).select("id", "top").collect())
+
+
 def test_left_join_nullable_keeps_null_keys(spark):
     left = spark.createDataFrame([(1, 10), (2, None), (3, 11)], "id int, k long")
     right = spark.createDataFrame([(10, "a")], "k long, name string")

@@ -53,3 +53,12 @@ def test_command_line_query_publishes_versions(spark, sf_dir, tmp_path):
 @pytest.mark.parametrize("size,files", [(0, 1), (200 << 20, 1), (1 << 30, 8), (1181116006, 8), (3 << 30, 24)])
 def test_compacted_files_per_gb(size, files):
     assert most_files(size, 8) == files
+
+
+def test_erasing_members_again_removes_nothing_more(spark, data_root, tmp_path):
+    from tillpulse.plans.warehouse import erase_members
+
+    first = {r.table_name: r for r in erase_members(spark, f"{data_root}/sf0.001", str(tmp_path / "once")).collect()}
+    again = {r.table_name: r for r in erase_members(spark, str(tmp_path / "once"), str(tmp_path / "twice")).collect()}
+    assert first["members"].rows_deleted > 0 and first["receipts"].ids_cleared > 0
+    assert all(r.rows_deleted == r.ids_cleared == 0 and r.rows_before == first[n].rows_after for n, r in again.items())

@@ -2,8 +2,8 @@
 
 * ``left_join_nullable`` keeps rows with a null key out of the shuffle: they can
   never match, and hashing them all to one partition would create a hot task.
-* ``skew_safe_join`` spreads the rows of heavy keys over several tasks by
-  salting the big side and replicating only the heavy keys' rows of the
+* ``skew_safe_join`` spreads the rows of heavy keys over as many tasks as they
+  need by salting the big side and replicating only the heavy keys' rows of the
   other side.
 * ``band_join`` joins values to a small table of ``[lo, hi)`` bands.
 * ``asof_join`` attaches the latest right row at or before each left row,
@@ -19,63 +19,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def left_join_nullable(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
-                       spread: int = 64) -> DataFrame:
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Left outer join on one nullable key without a hot null partition.
 
     Rows with a null key can never match, but a plain shuffle join would hash
     them all to one task. Here the join is on (key, salt): the salt is 0 on
     the right and for non-null left keys, and a hash of the row for null left
-    keys, which spreads them over ``spread`` partitions; they stay unmatched
+    keys, which spreads them over all partitions; they stay unmatched
     and are padded with nulls. ``right`` must have at most one row per key.
     """
     right_key = right_key or key
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted = left.withColumn("_salt", F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)))
-    r = right.withColumn("_rsalt", F.lit(0))
+    salted = left.withColumn("_salt", F.when(F.col(key).isNull(), row_hash).otherwise(F.lit(0)))
+    r = right.withColumn("_rsalt", F.lit(0).cast("long"))
     cond = (salted[key] == r[right_key]) & (salted["_salt"] == r["_rsalt"])
-    out = salted.join(r, cond, "left").drop("_salt", "_rsalt")
-    return out.drop(r[right_key]) if right_key != key else out.drop(r[right_key])
+    return salted.join(r, cond, "left").drop("_salt", "_rsalt").drop(r[right_key])
 
 
-def skew_safe_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    salts: int = 32,
-    heavy_share: float = 0.002,
-) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key``, splitting heavy keys over ``salts`` tasks.
-
-    Heavy keys are those holding more than ``heavy_share`` of ``big``'s rows,
-    found by a partial (map-side combined) count; there are at most
-    ``1 / heavy_share`` of them, which bounds the broadcast key list. Each row of ``big`` with a
-    heavy key gets a deterministic salt from a hash of the whole row; the
-    matching ``small`` rows are replicated once per salt. Light keys keep
-    salt 0 and are not replicated, so the result equals the plain join.
+def skew_safe_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str], how: str = "inner",
+                   counts: DataFrame | None = None, heavy_share: float | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``keys``, splitting heavy keys over several tasks.
+
+    A key is heavy if it holds more than ``heavy_share`` of ``big``'s rows, by
+    default a quarter of an even shuffle partition. It is split into as many
+    parts as it holds such shares, so parts stay small however the data grow.
+    There are at most ``1 / heavy_share`` heavy keys, which bounds the
+    broadcast key list. A hash of the whole row picks the part, and the
+    matching ``small`` rows are copied once per part. Light keys have one part,
+    so the result equals the plain join.
+
+    ``counts`` has the keys and ``count``, their rows in ``big``, if the caller
+    knows them already; else they are counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = big.agg(F.count(F.lit(1))).scalar()
-    heavy = (
-        counts.where(F.col("count") > total * heavy_share)
-        .select(F.col(key).alias("_hk"), F.lit(salts).alias("_n"))
-    )
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if heavy_share is None:
+        heavy_share = 1 / (4 * int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if counts is None:
+        counts = big.dropna(subset=keys).groupBy(*keys).count()
+    share = counts.agg(F.sum("count") * heavy_share).scalar()
+    heavy = F.broadcast(counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_tagged = (
-        big.join(F.broadcast(heavy), big[key] == F.col("_hk"), "left")
-        .withColumn("_salt", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_n"))))
-        .drop("_hk", "_n")
-    )
-    small_tagged = (
-        small.join(F.broadcast(heavy), small[key] == F.col("_hk"), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1)))
-        .drop("_hk", "_n")
-    )
-    joined = big_tagged.join(small_tagged, on=[key, "_salt"], how=how)
-    return joined.drop("_salt")
+    dealt = big.join(heavy, keys, "left").withColumn("_part", F.pmod(row_hash, parts)).drop("_parts")
+    copied = small.join(heavy, keys, "left") \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_parts")
+    return dealt.join(copied, [*keys, "_part"], how).drop("_part")
 
 
 def band_join(values: DataFrame, bands: DataFrame, value: Column, lo: str = "band_lo", hi: str = "band_hi") -> DataFrame:

@@ -568,3 +568,30 @@ def price_change_effect(spark: SparkSession, base_dir: str, days: int = 7) -> Da
     return out.select("price_change_id", "product_id", "reason", "effective_from", "old_price", "new_price",
                       F.coalesce(F.col("_before").cast("double"), F.lit(0.0)).alias("qty_before"),
                       F.coalesce(F.col("_after").cast("double"), F.lit(0.0)).alias("qty_after"))
+
+
+def store_takings_forecast(spark: SparkSession, base_dir: str, as_of: str = "2025-06-01", days: int = 30,
+                           weeks: int = 21) -> DataFrame:
+    """Daily takings of every store for the ``days`` days from ``as_of``, beside the actual ones.
+
+    A store's forecast is its mean daily takings over the ``weeks`` weeks
+    before, times how the whole chain does on that weekday. Single stores
+    sell too little on some days for a weekday pattern of their own. Only
+    receipts of earlier local days are used.
+    """
+    t = Tables(spark, base_dir)
+    daily = _receipts(t, NON_VOID).join(t.stores.select("store_id", "timezone").distinct(), "store_id") \
+        .groupBy("store_id", local_date("opened_at").alias("day")) \
+        .agg(F.coalesce(F.sum("total_amount").cast("double"), F.lit(0.0)).alias("actual"))
+    start = F.lit(as_of).cast("date")
+    before = daily.where(F.col("day") < start)
+    recent = F.col("day") >= F.date_sub(start, 7 * weeks)
+    means = before.groupBy("store_id").agg((F.coalesce(F.sum(F.when(recent, F.col("actual"))), F.lit(0.0)) / (7 * weeks)).alias("_mean"))
+    chain = before.where(recent)
+    shape = chain.groupBy(F.weekday("day").alias("_weekday")).agg(F.sum("actual").alias("_sum")) \
+        .select("_weekday", F.try_divide(7 * F.col("_sum"), chain.agg(F.sum("actual")).scalar()).alias("_factor"))
+    ahead = means.withColumn("day", F.explode(F.sequence(start, F.date_add(start, days - 1)))) \
+        .withColumn("_weekday", F.weekday("day")).join(shape, "_weekday", "left")
+    return ahead.join(daily, ["store_id", "day"], "left").select(
+        "store_id", "day", F.coalesce("actual", F.lit(0.0)).alias("actual"),
+        (F.col("_mean") * F.coalesce("_factor", F.lit(1.0))).alias("forecast"))

@@ -19,7 +19,7 @@ from tillpulse.operators.cleaning import (
 )
 from tillpulse.operators.joins import skew_safe_join
 from tillpulse.operators.series import last_non_null, neighbours, trailing_totals
-from tillpulse.session import fresh_dir
+from tillpulse.session import cut_lineage, fresh_dir
 from tillpulse.sources.tables import Tables
 from tillpulse.sources.storage import publish
 
@@ -94,13 +94,18 @@ def hourly_metric_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-group mean and deviation as a (map-side combined) aggregate joined back,
-    instead of a window that would put each hot device in one task."""
-    r = _clean(Tables(spark, base_dir), "device_id", "metric", "value").select("msg_id", "device_id", "metric", "value")
-    stats = r.groupBy("device_id", "metric").agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
-    j = r.join(stats, ["device_id", "metric"])
+    """Each reading against the mean and deviation of its device and metric.
+
+    These are a (map-side combined) aggregate joined back, with busy devices
+    split over several tasks; a window would put each device in one.
+    """
+    keys = ["device_id", "metric"]
+    r = _clean(Tables(spark, base_dir), *keys, "value").select("msg_id", *keys, "value")
+    stats = cut_lineage(r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd")))
+    j = skew_safe_join(r, stats.drop("count"), keys, counts=stats.select(*keys, "count"))
     z = F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0), (F.col("value") - F.col("_mean")) / F.col("_sd"))
-    return j.select("msg_id", "device_id", "metric", "value", z.alias("z"))
+    return j.select("msg_id", *keys, "value", z.alias("z"))
 
 
 def fahrenheit_to_celsius(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,6 +189,35 @@ def message_loss_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
                     (100 * (F.col("expected") - F.col("received")) / F.col("expected")).cast("double").alias("loss_pct"))
 
 
+def gateway_message_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages received and lost per gateway, and the days it served more devices than it is rated for.
+
+    A device numbers its messages; numbers missing before a message count for
+    the gateway that passed that message on. Runs of numbers are compared in
+    slices of 1,000, so a busy device spreads over many tasks.
+    """
+    t = Tables(spark, base_dir)
+    first = F.min_by(F.struct("payload", "enqueued_ts"), F.struct("enqueued_ts", "msg_id"))
+    messages = t.readings.where("device_id is not null and seq is not null") \
+        .groupBy("device_id", "seq").agg(first.alias("_m")) \
+        .select("device_id", "seq", F.to_date("_m.enqueued_ts").alias("day"),
+                F.from_json("_m.payload", "gw string").alias("_p"), payload_is_object("_m.payload").alias("_ok")) \
+        .select("device_id", "seq", "day", F.when(F.col("_ok"), F.col("_p.gw")).alias("gw"))
+    messages = neighbours(messages, ["device_id"], ["seq"], F.floor(F.col("seq") / 1000), ["seq"])
+    missing = F.coalesce(F.col("seq") - F.col("_prev")["seq"] - 1, F.lit(0))
+    daily = messages.groupBy("gw", "day").agg(F.count(F.lit(1)).alias("received"), F.sum(missing).alias("lost"),
+                                              F.count_distinct("device_id").alias("devices"))
+    gateways = t.gateways.groupBy("gw").agg(F.max_by(F.struct("gateway_id", "store_id", "max_devices"), "gateway_id").alias("_g"))
+    j = daily.join(gateways, daily["gw"].eqNullSafe(gateways["gw"]), "full_outer") \
+        .select(F.coalesce(daily["gw"], gateways["gw"]).alias("gw"), "_g.*", "received", "lost", "devices")
+    received, lost = (F.coalesce(F.sum(c), F.lit(0)) for c in ("received", "lost"))
+    over = F.when(F.col("max_devices").isNotNull(), F.count_if(F.col("devices") > F.col("max_devices")))
+    return j.groupBy("gw", "gateway_id", "store_id", "max_devices").agg(
+        received.alias("received"), lost.alias("lost"), over.alias("days_over")) \
+        .withColumn("loss_pct", F.try_divide(100.0 * F.col("lost"), F.col("received") + F.col("lost"))) \
+        .select("gw", "gateway_id", "store_id", "max_devices", "received", "lost", "loss_pct", "days_over")
+
+
 def silent_devices(spark: SparkSession, base_dir: str, since: str = "2025-06-24 00:00:00") -> DataFrame:
     """Active devices not heard from since ``since``. Redelivered messages do not
     change when a device was last seen, so one aggregate over valid messages is enough."""

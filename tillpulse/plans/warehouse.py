@@ -7,19 +7,18 @@ to a fresh location and never overwrites a path it is reading.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillpulse.functions.calendar import local_date
 from tillpulse.operators.cleaning import distinct_lines, distinct_receipts, line_value, non_void
 from tillpulse.operators.joins import left_join_nullable
-from tillpulse.session import fresh_dir
-from tillpulse.sources.tables import Tables
-from tillpulse.sources.storage import latest, publish
+from tillpulse.session import cut_lineage, fresh_dir
+from tillpulse.sources.tables import Tables, load_table, table_path
+from tillpulse.sources.storage import commits, latest, publish, write_new
 
 IMAGE_COLS = ["tier", "email", "phone", "city", "home_store_id"]
 
@@ -191,46 +190,98 @@ def retail_star_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_star(spark, base_dir, fresh_dir(spark, "retail_star"))["fact_line"]
 
 
+# --- erasure -------------------------------------------------------------------
+
+#: Per table with personal data: the column whose member owns the row, and the one that only mentions a member.
+MEMBER_COLUMNS = {"members": ("member_id", "referrer_id"), "member_updates": ("member_id", None), "receipts": (None, "member_id")}
+
+
+def erase_members(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write copies of the tables with personal data that hold nothing of deleted members.
+
+    A member is deleted if their last change says so. Rows of their own go,
+    mentions elsewhere become null, and all else stays as it is. The copies
+    have the layout of the input, in a new or empty ``output_dir``, and are
+    searched for ids left behind. Returns what was removed from each table.
+    """
+    t = Tables(spark, input_dir)
+    erased = cut_lineage(t.member_updates.where("member_id is not null").groupBy("member_id")
+                         .agg(F.max_by("op", "change_seq").alias("op")).where("op = 'D'").select(F.col("member_id").alias("_id")))
+    report = []
+    for name, (owner, mention) in MEMBER_COLUMNS.items():
+        rows = load_table(spark, input_dir, name)
+        kept = rows.join(erased, F.col(owner) == F.col("_id"), "left_anti") if owner else rows
+        clean = kept
+        if mention:
+            clean = left_join_nullable(kept, erased.withColumn("_erased", F.lit(True)), mention, "_id") \
+                .withColumn(mention, F.when(F.col("_erased").isNull(), F.col(mention))).select(rows.columns)
+        write_new(clean, table_path(output_dir, name))
+        copy = load_table(spark, output_dir, name)
+        for column in filter(None, (owner, mention)):
+            if not copy.join(erased, F.col(column) == F.col("_id"), "left_semi").isEmpty():
+                raise RuntimeError(f"{name}.{column} still names erased members")
+        cleared = 0
+        if mention:
+            cleared = kept.agg(F.count(mention)).first()[0] - copy.agg(F.count(mention)).first()[0]
+        before, after = rows.count(), copy.count()
+        report.append((name, before, before - after, cleared, after))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_deleted long, ids_cleared long, rows_after long")
+
+
+def member_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return erase_members(spark, base_dir, fresh_dir(spark, "member_erasure"))
+
+
 # --- rule checks ---------------------------------------------------------------
 
-def _violations(rule: str, df: DataFrame, receipt: str = "receipt_id", line: str | None = None) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), F.col(receipt).cast("long").alias("receipt_id"),
-                     (F.col(line) if line else F.lit(None)).cast("int").alias("line_no"),
-                     F.to_json(F.struct(*df.columns)).alias("row_json"))
+def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
+    return df.select(key).distinct().withColumn(flag, F.lit(True))
+
+
+def _with_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with ``_copies``, how often each occurs; equal rows share a receipt_id."""
+    return df.repartition("receipt_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _exceptions(rows: DataFrame, columns: list[str], repeated: str, rules: dict[str, Column]) -> DataFrame:
+    """One row per broken rule of each row, and one per surplus copy under the rule ``repeated``."""
+    broken = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
+    surplus = F.array_repeat(F.lit(repeated), (F.col("_copies") - 1).cast("int"))
+    line = F.col("line_no") if "line_no" in columns else F.lit(None)
+    return rows.select(F.explode(F.concat(broken, surplus)).alias("rule"), F.col("receipt_id").cast("long"),
+                       line.cast("int").alias("line_no"), F.to_json(F.struct(*columns)).alias("row_json"))
 
 
 def receipt_exceptions(t: Tables) -> DataFrame:
     """Every violating row with the rule it breaks.
 
-    Sums of line values have fractions of a cent; totals are kept in cents, so
+    Receipts and lines are each gone through once: references are looked up
+    with left joins, then a row gets the list of all rules it breaks. Sums of
+    line values have fractions of a cent; totals are kept in cents, so
     only a difference of more than half a cent is a mismatch.
     """
-    raw_r, raw_l = t.receipts, t.receipt_lines
-    r = distinct_receipts(raw_r)
-    lines = distinct_lines(raw_l)
-    stores = t.stores.select("store_id")
-    known_members = t.members.select("member_id").unionByName(t.member_updates.select("member_id")).distinct()
-    line_totals = lines.groupBy("receipt_id").agg(F.sum(line_value()).alias("_sum"))
-    mism = r.join(line_totals, "receipt_id", "left") \
-        .where(F.abs(F.col("total_amount") - F.coalesce("_sum", F.lit(0))) > F.lit(Decimal("0.005"))).drop("_sum")
+    lines = _with_copies(t.receipt_lines)
+    sums = lines.groupBy("receipt_id").agg(F.sum(line_value()).alias("_sum"))
+    members = _known(t.members.select("member_id").unionByName(t.member_updates.select("member_id")), "member_id", "_member")
+    receipts = _with_copies(t.receipts).join(sums, "receipt_id", "left") \
+        .join(_known(t.stores, "store_id", "_store"), "store_id", "left")
+    receipts = left_join_nullable(receipts, members, "member_id")
+    off = F.abs(F.col("total_amount") - F.coalesce("_sum", F.lit(0))) > F.lit(Decimal("0.005"))
+    of_receipts = _exceptions(receipts, t.receipts.columns, "duplicate_receipt_rows", {
+        "store_ref": F.col("_store").isNull(),
+        "member_ref": F.col("member_id").isNotNull() & F.col("_member").isNull(),
+        "closed_before_opened": F.col("closed_at") < F.col("opened_at"),
+        "total_mismatch": off,
+        "refund_without_origin": (F.col("status") == "REFUND") & F.col("orig_receipt_id").isNull()})
+
     same_key = F.count(F.lit(1)).over(Window.partitionBy("receipt_id", "line_no"))
-    repeated_keys = lines.withColumn("_rows", same_key).where("_rows >= 2").drop("_rows")
-    parts: Iterable[DataFrame] = [
-        _violations("duplicate_receipt_rows", raw_r.exceptAll(raw_r.distinct())),
-        _violations("store_ref", r.join(stores, "store_id", "left_anti")),
-        _violations("member_ref", r.where(F.col("member_id").isNotNull()).join(known_members, "member_id", "left_anti")),
-        _violations("closed_before_opened", r.where(F.col("closed_at") < F.col("opened_at"))),
-        _violations("total_mismatch", mism),
-        _violations("refund_without_origin", r.where((F.col("status") == "REFUND") & F.col("orig_receipt_id").isNull())),
-        _violations("duplicate_line_rows", raw_l.exceptAll(raw_l.distinct()), line="line_no"),
-        _violations("line_key", repeated_keys, line="line_no"),
-        _violations("product_ref", lines.join(t.products.select("product_id"), "product_id", "left_anti"), line="line_no"),
-        _violations("orphan_line", lines.join(r.select("receipt_id"), "receipt_id", "left_anti"), line="line_no"),
-    ]
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    return out
+    checked = lines.withColumn("_same_key", same_key).join(_known(t.receipts, "receipt_id", "_receipt"), "receipt_id", "left")
+    checked = left_join_nullable(checked, _known(t.products, "product_id", "_product"), "product_id")
+    of_lines = _exceptions(checked, t.receipt_lines.columns, "duplicate_line_rows", {
+        "line_key": F.col("_same_key") >= 2,
+        "product_ref": F.col("_product").isNull(),
+        "orphan_line": F.col("_receipt").isNull()})
+    return of_receipts.unionByName(of_lines)
 
 
 def run_receipt_constraints(spark: SparkSession, input_dir: str, exceptions_dir: str) -> DataFrame:
@@ -251,21 +302,13 @@ def receipt_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- incremental daily summary -------------------------------------------------
 
 SUMMARY_KEYS = ["store_id", "business_date"]
-
-
-def summarize_batch(receipts: DataFrame, stores: DataFrame) -> DataFrame:
-    """Summary rows of one batch of receipts (copies inside the batch count once)."""
-    r = distinct_receipts(non_void(receipts)).join(stores.select("store_id", "timezone"), "store_id") \
-        .withColumn("business_date", local_date("opened_at"))
-    return r.groupBy(*SUMMARY_KEYS).agg(
-        F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("total"),
-        F.min("total_amount").alias("min_total"), F.max("total_amount").alias("max_total"),
-        F.max("ingested_at").alias("last_ingested_at"))
+SUMMARY_SCHEMA = ("store_id long, business_date date, receipts long, total decimal(38,2), min_total decimal(12,2), "
+                  "max_total decimal(12,2), last_ingested_at timestamp")
 
 
 def _typed(summary: DataFrame) -> DataFrame:
     """The stored summary's fixed column types, the same in every version."""
-    return summary.select(*SUMMARY_KEYS, F.col("receipts").cast("long"), F.col("total").cast("decimal(38,2)"),
+    return summary.select(F.col("store_id").cast("long"), "business_date", F.col("receipts").cast("long"), F.col("total").cast("decimal(38,2)"),
                           F.col("min_total").cast("decimal(12,2)"), F.col("max_total").cast("decimal(12,2)"),
                           F.col("last_ingested_at").cast("timestamp"))
 
@@ -297,22 +340,38 @@ def batch_deltas(receipts: DataFrame, stores: DataFrame, load_col: str = "_load"
         F.max("ingested_at").alias("last_ingested_at"))
 
 
+def _summary_days(spark: SparkSession, table: str, newest: dict) -> DataFrame | None:
+    """The summary rows of some business dates; ``newest`` names the write that holds each date's current rows."""
+    if not newest:
+        return None
+    where = spark.createDataFrame([(path.rsplit("part=", 1)[1], day) for day, path in newest.items()],
+                                  "_part string, _day date")
+    rows = spark.read.schema(f"{SUMMARY_SCHEMA}, part string").option("basePath", f"{table}/data").parquet(*set(newest.values()))
+    current = (rows["part"] == where["_part"]) & rows["business_date"].eqNullSafe(where["_day"])
+    return rows.join(where, current, "left_semi").drop("part")
+
+
 def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFrame, root: str) -> DataFrame:
     """Fold the receipt loads into the summary one ingestion day (UTC) at a time.
 
-    Each day adds a version of the summary, built from the version before it
-    and the day's batch, so none is overwritten while it is read. Returns the
-    last version.
+    A load writes new rows for the business dates it touches and leaves all
+    others alone, so its cost does not grow with the history. Nothing is
+    overwritten while it is read. Only the list of dates passes through the
+    driver. Returns the summary after the last load.
     """
     loads = receipts.withColumn("_load", F.to_date("ingested_at"))
     publish(batch_deltas(loads, stores), f"{root}/deltas", partition_by=["_load"])
-    deltas = latest(spark, f"{root}/deltas")
-    summary = None
-    for row in deltas.select("_load").distinct().orderBy("_load").collect():
-        delta = deltas.where(F.col("_load") == F.lit(row["_load"])).drop("_load")
-        publish(fold_summary(summary, delta), f"{root}/summary")
-        summary = latest(spark, f"{root}/summary")
-    return fold_summary(None, summarize_batch(receipts.limit(0), stores)) if summary is None else summary
+    deltas, table, newest = latest(spark, f"{root}/deltas"), f"{root}/summary", {}
+    touched: dict = {}
+    for row in deltas.select("_load", "business_date").distinct().orderBy("_load").collect():
+        touched.setdefault(row["_load"], []).append(row["business_date"])
+    for load, days in touched.items():
+        delta = deltas.where(F.col("_load").eqNullSafe(F.lit(load))).drop("_load")
+        before = _summary_days(spark, table, {day: newest[day] for day in days if day in newest})
+        publish(fold_summary(before, delta), table)
+        newest.update(dict.fromkeys(days, commits(spark, table)[-1][1]))
+    summary = _summary_days(spark, table, newest)
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if summary is None else summary
 
 
 def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
