@@ -15,18 +15,10 @@ def local_date(ts: str = "opened_at", tz: str = "timezone") -> Column:
     return F.to_date(local_time(ts, tz))
 
 
-def utc_date(ts: str) -> Column:
-    return F.to_date(F.col(ts))
-
-
 def month_start(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 
 
-def micros_between(start: str, end: str) -> Column:
-    return F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
-
-
 def whole_seconds_between(start: str, end: str) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) div 1000000")

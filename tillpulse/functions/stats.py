@@ -8,7 +8,3 @@ from pyspark.sql import functions as F
 
 def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
-
-
-def as_double(c: Column) -> Column:
-    return c.cast("double")
