@@ -138,13 +138,14 @@ def test_alignment_matches_the_textbook_recurrence():
         assert decontamination.align(np.array(a), np.array(b))[0] == pytest.approx(best)
 
 
-def test_backoff_scores_match_direct_counts(spark, texts):
+@pytest.mark.parametrize("least_share", [1e-6, 0.002, 2.0])
+def test_backoff_scores_match_direct_counts(spark, texts, least_share):
     found = [re.findall(r"[\w\x80-\U0010ffff]+", (t or "").lower()) for t in texts]
     single = Counter(w for ws in found for w in ws)
     pairs = Counter(p for ws in found for p in zip(ws, ws[1:]))
     holders = Counter(p for ws in found for p in set(zip(ws, ws[1:])))
     total = sum(single.values())
-    got = {r.doc_id: r for r in lm_scores.stupid_backoff_scores(docs_frame(spark, texts)).collect()}
+    got = {r.doc_id: r for r in lm_scores.stupid_backoff_scores(docs_frame(spark, texts), least_share).collect()}
     assert len(got) == len(texts)
     for i, ws in enumerate(found):
         score = 0.0
@@ -154,6 +155,7 @@ def test_backoff_scores_match_direct_counts(spark, texts):
             else:
                 score += math.log10(0.4 * single[w] / total)
         assert got[i].n_words == len(ws)
+        assert got[i].n_seen == sum(holders[p] > 1 for p in zip(ws, ws[1:]))
         assert got[i].score == (pytest.approx(score / len(ws), abs=1e-5) if ws else None)
 
 
