@@ -126,6 +126,18 @@ def test_edited_benchmark_items_are_found_and_clean_text_is_not(spark):
     assert {(r.doc_id, r.item_id) for r in small.collect()} == pairs
 
 
+def test_single_copies_with_every_fifth_word_replaced_are_found(spark):
+    rng = random.Random(12)
+    items = [prose(rng, 39) for _ in range(8)]
+    copies = [" ".join(f"new{k}" if k % 5 == 4 else w for k, w in enumerate(t.split())) for t in items]
+    halves = [" ".join(t.split()[:22]) for t in items]
+    frame = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for texts in (copies, halves):
+        around = [prose(rng, 60) + " " + t + " " + prose(rng, 60) for t in texts]
+        found = decontamination.contaminated_passages(docs_frame(spark, around), frame).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
+
+
 def test_alignment_matches_the_textbook_recurrence():
     rng = random.Random(2)
     for _ in range(60):

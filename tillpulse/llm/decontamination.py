@@ -1,9 +1,9 @@
 """Benchmark decontamination: find documents that hold whole, edited or paraphrased test items.
 
-Rare word n-grams of the test items are the seeds: each item's n-grams are
-ranked by how many documents hold them, and the rarer half is looked up in
-every document. Around each hit the passage is aligned with the item by
-Smith-Waterman over words, which tolerates replaced, added and missing words.
+All word n-grams of the test items are the seeds, so a copy is found as long as
+one run of n words is left unchanged. Around each hit the passage is aligned
+with the item by Smith-Waterman over words, which tolerates replaced, added and
+missing words. Passages that share too few words with the item are not aligned.
 """
 
 from __future__ import annotations
@@ -61,37 +61,6 @@ class Seeds:
         return near[self.known[place] == grams[near]]
 
 
-def _counts(docs: DataFrame, seeds: Seeds, n: int) -> dict[int, int]:
-    """Documents that hold each of the seeds' n-grams; the result is no larger than the test items."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.known), dtype=np.int64)
-        for batch in batches:
-            for _, _, words in word_blocks(batch.column(1)):
-                grams, at = words.grams(n)
-                hit = seeds.hits(grams)
-                if not len(hit):
-                    continue
-                place = np.searchsorted(seeds.known, grams[hit])
-                pairs = np.unique(np.stack([words.row[at[hit]], place]), axis=1)
-                total += np.bincount(pairs[1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "docs"])
-
-    found = docs.select("id", "text").mapInArrow(count, "place long, docs long").groupBy("place").agg(F.sum("docs"))
-    return {row[0]: row[1] for row in found.collect()}
-
-
-def _rarer_half(seeds: Seeds, docs_with: dict[int, int]) -> Seeds:
-    """Of each item's n-grams, those that no more documents hold than its median n-gram."""
-    held = np.array([docs_with.get(int(p), 0) for p in np.searchsorted(seeds.known, seeds.grams)], dtype=np.int64)
-    order = np.lexsort((held, seeds.item))
-    item, sorted_held = seeds.item[order], held[order]
-    first, last = np.searchsorted(item, seeds.item), np.searchsorted(item, seeds.item, side="right")
-    keep = held <= sorted_held[(first + last - 1) // 2] if len(held) else slice(None)
-    return Seeds(seeds.grams[keep], seeds.item[keep], seeds.at[keep])
-
-
 def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -> DataFrame:
     """Alignments of ``items`` with the documents that score ``least`` or more."""
     words = find_words(*text_bytes(pa.array([text for _, text in items], pa.string())))
@@ -99,25 +68,24 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
     sequences = [words.hashes[a:b] for a, b in zip(cut[:-1], cut[1:])]
     ids = np.array([i for i, _ in items], dtype=np.int64)
     grams, at = words.grams(n)
-    every = Seeds(grams, words.row[at], at - cut[words.row[at]])
-    rare = _rarer_half(every, _counts(docs, every, n))
+    seeds = Seeds(grams, words.row[at], at - cut[words.row[at]])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple[int, int, float, int]] = []
             for first, _, found in word_blocks(batch.column(1)):
                 grams, at = found.grams(n)
-                hit = rare.hits(grams)
+                hit = seeds.hits(grams)
                 if not len(hit):
                     continue
                 row_start = np.searchsorted(found.row, np.arange(int(found.row[-1]) + 2))
-                low = np.searchsorted(rare.grams, grams[hit])
-                high = np.searchsorted(rare.grams, grams[hit], side="right")
+                low = np.searchsorted(seeds.grams, grams[hit])
+                high = np.searchsorted(seeds.grams, grams[hit], side="right")
                 source = np.repeat(np.arange(len(hit)), high - low)
                 seed = np.arange(len(source)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) \
                     + np.repeat(low, high - low)
                 word = at[hit[source]]
-                row, item, begin = found.row[word], rare.item[seed], word - rare.at[seed]
+                row, item, begin = found.row[word], seeds.item[seed], word - seeds.at[seed]
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 reach: dict[tuple[int, int], int] = {}
                 for k in np.lexsort((begin, item, row)):
@@ -128,6 +96,8 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
                     a = max(int(begin[k]) - slack, int(row_start[key[0]]))
                     b = min(int(begin[k]) + len(sequence) + 2 * slack, int(row_start[key[0] + 1]))
                     reach[key] = int(begin[k]) + slack
+                    if np.isin(sequence, found.hashes[a:b]).sum() < least * len(sequence):
+                        continue  # the score is never above the number of shared words
                     score, end = align(sequence, found.hashes[a:b])
                     score /= len(sequence)
                     if score > best.get(key, (0.0, 0))[0]:
@@ -155,7 +125,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, n: int = 3, least:
 
     The items are handed to all tasks in portions of up to ``most_chars``
     characters (or one item), so any number of items works in bounded memory;
-    the documents are read twice per portion.
+    the documents are read once per portion.
     """
     docs = id_and_text(docs)
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
