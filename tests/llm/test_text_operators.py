@@ -138,6 +138,13 @@ def test_single_copies_with_every_fifth_word_replaced_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
 
 
+def test_an_item_without_its_first_words_is_found_in_a_table_of_one_row(spark):
+    item = prose(random.Random(13), 30)
+    frame = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = decontamination.contaminated_passages(docs_frame(spark, [" ".join(item.split()[6:])]), frame).collect()
+    assert [(r.item_id, r.score) for r in found] == [(5, pytest.approx(0.8))]
+
+
 def test_alignment_matches_the_textbook_recurrence():
     rng = random.Random(2)
     for _ in range(60):

@@ -91,7 +91,7 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
                 for k in np.lexsort((begin, item, row)):
                     key, sequence = (int(row[k]), int(item[k])), sequences[item[k]]
                     slack = len(sequence) // 2 + n
-                    if begin[k] <= reach.get(key, -1):
+                    if key in reach and begin[k] <= reach[key]:
                         continue  # this stretch is inside a passage that has been aligned
                     a = max(int(begin[k]) - slack, int(row_start[key[0]]))
                     b = min(int(begin[k]) + len(sequence) + 2 * slack, int(row_start[key[0] + 1]))
