@@ -55,10 +55,19 @@ def candidates(docs: DataFrame) -> DataFrame:
     return found.withColumn("start", F.sum("gap").over(so_far)).drop("gap", "nth")
 
 
-def dictionary(docs: DataFrame, least: int = 5) -> DataFrame:
-    """``(word)``: lower-case words of three or more letters that occur ``least`` times or more in all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 3)
-    return words.groupBy("word").count().where(F.col("count") >= least).select("word")
+def dictionary(docs: DataFrame, least_share: float = 1e-3) -> DataFrame:
+    """``(word)``: lower-case words of three or more letters in ``least_share`` of the distinct texts, and in two at least.
+
+    Candidates are taken out of the texts first. So neither copies of a text
+    nor the size of the table turn parts of random strings into words.
+    """
+    texts = docs.where("text is not null").select(F.regexp_replace("text", CANDIDATE, " ").alias("text")).distinct()
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda word: F.length(word) >= 3)
+    # The empty word stands in every text, so its count is the number of texts.
+    counts = cut_lineage(texts.select(F.explode(F.concat(F.array(F.lit("")), words)).alias("word")).groupBy("word").count())
+    total = counts.where("word = ''").first()
+    least = max(2.0, least_share * (total["count"] if total else 0))
+    return counts.where((F.col("word") != "") & (F.col("count") >= least)).select("word")
 
 
 def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
