@@ -1,6 +1,7 @@
 """Secret scanning: candidate strings, judged by a random forest that removes false positives.
 
-Long strings with digits are candidates. Features describe the string
+Candidates are long strings with digits, all values assigned to a credential's
+name, passwords in URLs and keys with a known prefix. Features describe the string
 (length, changes between letter, digit and symbol runs, variety of
 characters, share covered by dictionary words), the path it was found under
 and the words beside it. The forest learns from labelled findings. All steps
@@ -19,9 +20,22 @@ from pyspark.sql import Window
 from tillpulse.session import cut_lineage
 from tillpulse.sources.tables import load_table
 
-#: A run of 16 or more characters of keys and encodings that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
-CREDENTIAL_WORDS = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|auth|credential|private|bearer)"
+_CREDENTIAL = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth(?!ors?\b)|credential|private|bearer)"
+CREDENTIAL_WORDS = _CREDENTIAL
+#: A credential's name up to the end of a word, as in DB_PASSWORD, secretKey or tokens.
+_NAME = _CREDENTIAL + r"(?:s|[A-Z0-9_.-][\w.-]{0,20})?"
+#: The password of user:password@host.
+_IN_URL = r"(?<=:)(?<=://[^\s/@:]{0,64}:)[^\s/\"'<>]+(?=@)"
+#: What follows name=, name: or <name>: the quoted string, or all up to a space, a closing tag or the next name=.
+_ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=>]\s{0,3}[\"']?)(?<=" + _NAME + r"[\"']?\s{0,3}(?::=|=>|[:=>])\s{0,3}[\"']?)"
+             r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')"
+             r"|(?![\"':=>])(?:(?!</|[;&,][\w -]{1,30}=|[\"'](?:[\s,;:)\]}<>]|$))\S)+(?<![,;.)\]}\"']))")
+KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opusr]_|github_pat_|glpat-|xox[abeoprs]-|[srp]k_(?:live|test)_|sk-|npm_|pypi-|hf_|SG\.|eyJ)"
+_KEY = r"(?<![A-Za-z0-9])" + KEY_PREFIX + r"[A-Za-z0-9._/+=-]{7,}[A-Za-z0-9_/+=-]"
+#: A run of 16 or more characters of keys and encodings that holds a digit and does not start with name=.
+_LONG = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{16})"
+         r"(?![A-Za-z0-9+/_-]{0,40}?" + _NAME + r"=[^=\s])[A-Za-z0-9+/_=-]+")
+CANDIDATE = "|".join([_IN_URL, _ASSIGNED, _KEY, _LONG])
 HARMLESS_WORDS = r"(?i)\b(sha\d*|md5|commit|checksum|digest|uuid|guid|card|order|invoice|phone|isbn|version|hash|example)\b"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?)([/._-]|$)"
 CONFIG_PATHS = r"(?i)(\.env|\.pem|\.key|\.ya?ml|\.json|\.toml|\.ini|\.cfg|\.conf|\.properties)$"
@@ -38,7 +52,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     text = F.translate("text", _OPEN + _CLOSE, "  ")
     marked = F.regexp_replace(text, CANDIDATE, f"{_OPEN}$0{_CLOSE}")
-    parts = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.split(marked, _OPEN).alias("parts"))
+    parts = docs.where(text.rlike(CANDIDATE)).select("doc_id", "path", F.split(marked, _OPEN).alias("parts"))
 
     def describe(i: Column) -> Column:
         part, previous = F.get("parts", i), F.get("parts", i - 1)
@@ -87,7 +101,8 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.split(value, ""))) / F.length(value)).alias("variety"),
         (F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value)).alias("digits"),
         (F.coalesce("known", F.lit(0)) / F.length(value)).alias("covered"),
-        F.right("before", F.lit(40)).rlike(CREDENTIAL_WORDS).cast("double").alias("credential_word"),
+        (F.right("before", F.lit(40)).rlike(CREDENTIAL_WORDS) | value.rlike("^" + KEY_PREFIX)
+         | (F.col("before").endswith(":") & F.col("after").startswith("@"))).cast("double").alias("credential_word"),
         near.rlike(HARMLESS_WORDS).cast("double").alias("harmless_word"),
         F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double").alias("assigned"),
         path.rlike(TEST_PATHS).cast("double").alias("test_path"),
@@ -143,10 +158,15 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5)
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with every secret of ``findings`` (as from :func:`scan`) replaced in its document's text."""
-    # Longer strings first, so that a secret inside another one leaves no rest.
     secrets = findings.where("is_secret").groupBy("doc_id").agg(F.sort_array(
-        F.collect_set(F.struct(F.length("value").alias("n"), F.col("value").alias("value"))), asc=False).alias("_secrets"))
-    text = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit(REPLACEMENT)))
+        F.collect_set(F.struct("start", F.length("value").alias("n"), "value")), asc=False).alias("_secrets"))
+    # From the last one to the first, so that the places of the others stay right.
+    text = F.aggregate("_secrets", F.col("text"), lambda t, s: F.concat(
+        F.substring(t, F.lit(1), s["start"].cast("int")), F.lit(REPLACEMENT),
+        F.substring(t, (s["start"] + s["n"] + 1).cast("int"), F.length(t))))
+    # Long ones are also replaced where they are part of other strings, the longest first; short ones may be plain words.
+    long = F.sort_array(F.transform(F.filter("_secrets", lambda s: s["n"] >= 16), lambda s: F.struct(s["n"], s["value"])), asc=False)
+    text = F.aggregate(long, text, lambda t, s: F.replace(t, s["value"], F.lit(REPLACEMENT)))
     return docs.join(secrets, "doc_id", "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text)).select(docs.columns)
 
