@@ -34,23 +34,10 @@ from tillpulse.sources.tables import load_table
 _WORD = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
 
 
-@lru_cache(maxsize=1)
-def _new_characters() -> regex.Pattern:
-    """Characters that one edition of Unicode may call letters and another not."""
-    ranges, first = [], None
-    for code in range(0x110001):
-        unassigned = code < 0x110000 and unicodedata.category(chr(code)) == "Cn"
-        if unassigned and first is None:
-            first = code
-        if not unassigned and first is not None:
-            ranges.append(f"\\U{first:08X}-\\U{code - 1:08X}")
-            first = None
-    return regex.compile(f"[{''.join(ranges)}]")
-
-
 def split_words(text: str) -> list[str]:
     """The words of ``text``; joined they give the text again."""
-    if not text.isascii() and _new_characters().search(text):
+    # Editions of Unicode differ in which characters are letters; the library decides on new ones.
+    if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
         rows = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[begin:end] for _, (begin, end) in rows]
     return _WORD.findall(text)
