@@ -31,6 +31,9 @@ from tillpulse.llm.words import row_blocks
 from tillpulse.session import cut_lineage, fresh_dir
 from tillpulse.sources.tables import load_table
 
+_NEVER = 1 << 62
+#: Longer words, in bytes, are merged one at a time.
+_LONG_WORD = 64
 _WORD = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
 
 
@@ -61,9 +64,13 @@ class BytePairs:
             raise ValueError("not a byte-level BPE vocabulary without normalizer and prefix space")
         letters, vocabulary = _byte_letters(), model["vocab"]
         self.pieces = {i: bytes(letters[c] for c in piece) for piece, i in vocabulary.items()}
-        self._single = [vocabulary[letter] for letter, _ in sorted(letters.items(), key=lambda item: item[1])]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._single = np.array([vocabulary[letter] for letter, _ in sorted(letters.items(), key=lambda item: item[1])])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self._made = np.array([vocabulary[a + b] for a, b in pairs])
+        keys = np.array([a << 32 | b for a, b in self._ranks])
+        self._pair_ranks = np.argsort(keys)
+        self._pairs = keys[self._pair_ranks]
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.pieces |= {i: content.encode() for content, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -76,25 +83,57 @@ class BytePairs:
         parts = self._special.split(text)
         return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else split_words(part))]
 
+    def _order(self, ids: np.ndarray, after: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """When the pair that begins at each place merges: its rank, then the place itself."""
+        pairs = ids[at] << 32 | ids[after[at]]
+        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found] << 32 | at, _NEVER)
+
+    def merge_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many non-empty words, one after the other, and how many each has.
+
+        All words take their next merge together: the earliest one of the
+        vocabulary, the leftmost of equal ones.
+        """
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        ends = np.cumsum(sizes)
+        starts, n = ends - sizes, int(sizes.sum())
+        # The place behind all letters stands for "no neighbour"; its id is in no pair.
+        ids = np.append(self._single[np.frombuffer(b"".join(words), dtype=np.uint8)], len(self.pieces))
+        after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
+        after[ends - 1] = before[starts] = n
+        order, stays = self._order(ids, after, np.arange(n + 1)), np.ones(n, dtype=bool)
+        live = np.arange(len(words))
+        while len(live):
+            first = np.minimum.reduceat(order, np.stack([starts[live], ends[live]], axis=1).ravel())[::2]
+            live, first = live[first < _NEVER], first[first < _NEVER]
+            left = first & 0xFFFFFFFF
+            right, previous = after[left], before[left]
+            ids[left], stays[right], order[right] = self._made[first >> 32], False, _NEVER
+            after[left] = after[right]
+            before[after[right]] = left
+            order[left], order[previous] = self._order(ids, after, left), self._order(ids, after, previous)
+        return ids[:n][stays], np.diff(np.append(0, np.cumsum(stays))[np.append(0, ends)])
+
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: the earliest merge goes first, the leftmost of equal ones."""
-        ids = [self._single[b] for b in word]
-        merges, end = self._merges, len(ids)
+        """The ids of one word of any length, by a heap of merges."""
+        ids = self._single[np.frombuffer(word, dtype=np.uint8)].tolist()
+        ranks, end = self._ranks, len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        waiting = [(*merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        waiting = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
         heapq.heapify(waiting)
         while waiting:
-            _, new, i, left, right = heapq.heappop(waiting)
+            rank, i, left, right = heapq.heappop(waiting)
             j = after[i]
             if ids[i] != left or j == end or ids[j] != right:
                 continue  # a neighbour has been merged since
-            ids[i], ids[j] = new, -1
+            ids[i], ids[j] = int(self._made[rank]), -1
             after[i] = after[j]
             if after[j] < end:
                 before[after[j]] = i
             for k in (before[i], i):
-                if k >= 0 and after[k] < end and (pair := (ids[k], ids[after[k]])) in merges:
-                    heapq.heappush(waiting, (*merges[pair], k, *pair))
+                if k >= 0 and after[k] < end and (pair := (ids[k], ids[after[k]])) in ranks:
+                    heapq.heappush(waiting, (ranks[pair], k, *pair))
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -155,13 +194,19 @@ def _encode_block(texts: list[str], vocabulary: BytePairs, lexicon: Lexicon) ->
     known = place >= 0
     begin = np.where(known, lexicon.offsets[place], 0).astype(np.int64)
     size = np.where(known, lexicon.offsets[place + 1] - begin, 0)
-    merged = []
-    for i, word in enumerate(number):
-        if not known[i]:
-            ids = [vocabulary.special[word]] if word in vocabulary.special else vocabulary.merge(distinct[i])
-            begin[i], size[i] = len(lexicon.ids) + len(merged), len(ids)
-            merged += ids
-    pool = np.concatenate([lexicon.ids, np.array(merged, dtype=np.int32)])
+    alone, rest = {}, []
+    for i in np.flatnonzero(~known).tolist():
+        if (word := distinct[i].decode()) in vocabulary.special:
+            alone[i] = [vocabulary.special[word]]
+        elif len(distinct[i]) > _LONG_WORD:
+            alone[i] = vocabulary.merge(distinct[i])
+        else:
+            rest.append(i)
+    merged, size[rest] = vocabulary.merge_all([distinct[i] for i in rest])
+    size[list(alone)] = [len(ids) for ids in alone.values()]
+    rest += alone
+    begin[rest] = len(lexicon.ids) + np.cumsum(size[rest]) - size[rest]
+    pool = np.concatenate([lexicon.ids, merged, *alone.values()])
     sizes = size[codes]
     total = np.concatenate([[0], np.cumsum(sizes)])
     at = np.repeat(begin[codes] - total[:-1], sizes) + np.arange(total[-1])
