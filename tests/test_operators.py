@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillpulse.operators.graph import connected_components, forest_roots
-from tillpulse.operators.joins import asof_join, band_join, left_join_nullable, skew_safe_join
+from tillpulse.operators.joins import asof_join, band_join, interval_join, left_join_nullable, skew_safe_join
 from tillpulse.operators.ranking import positions, tile
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -124,3 +124,37 @@ def test_positions_over_an_aggregated_input_match_ntile(spark):
     a = {r.m: (r._pos, r.t) for r in mine.collect()}
     b = {r.m: (r.rn, r.nt) for r in ref.collect()}
     assert a == b and len(a) == 5003
+
+
+@pytest.mark.parametrize("bin_seconds", [3600, 86_400])
+def test_interval_join_matches_all_pairs(spark, bin_seconds):
+    rnd = random.Random(bin_seconds)
+
+    def at(hours):
+        return T0 + dt.timedelta(hours=hours)
+
+    def spans(n):
+        rows = []
+        for i in range(n):
+            start = rnd.randrange(0, 400) / 2
+            end = rnd.choice([None, start, start - 1, start + rnd.randrange(1, 100) / 2, start + 24])
+            rows.append((i, rnd.choice([1, 1, 1, 2, 3, None]), at(start), None if end is None else at(end)))
+        return rows + [(n, 1, None, at(5)), (n + 1, 2, at(0), at(24)), (n + 2, 2, at(24), at(48))]
+
+    a, b = spans(60), spans(50)
+    left = spark.createDataFrame(a, "i long, k long, a_from timestamp, a_to timestamp")
+    right = spark.createDataFrame(b, "j long, k long, b_from timestamp, b_to timestamp")
+    far = at(10_000)
+
+    def overlap(x, y, moment):
+        if x[1] is None or x[1] != y[1] or x[2] is None or y[2] is None:
+            return False
+        end = x[2] + dt.timedelta(microseconds=1) if moment else x[3] or far
+        other = y[3] or far
+        return x[2] < end and y[2] < other and x[2] < other and y[2] < end
+
+    got = interval_join(left, right, ["k"], ("a_from", "a_to"), ("b_from", "b_to"), bin_seconds)
+    assert sorted((r.i, r.j) for r in got.collect()) == [(x[0], y[0]) for x in a for y in b if overlap(x, y, False)]
+    got = interval_join(left, right, ["k"], ("a_from", "a_from"), ("b_from", "b_to"), bin_seconds)
+    assert sorted((r.i, r.j) for r in got.collect()) == [(x[0], y[0]) for x in a for y in b if overlap(x, y, True)]
+    assert interval_join(left, right.limit(0), ["k"], ("a_from", "a_to"), ("b_from", "b_to")).count() == 0

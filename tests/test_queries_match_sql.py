@@ -10,7 +10,8 @@ from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from tillpulse.plans.duckdb import statements
 
 MODULES = ["tillpulse.plans.sales", "tillpulse.plans.members", "tillpulse.plans.catalog",
-           "tillpulse.plans.telemetry", "tillpulse.plans.warehouse", "tillpulse.sources.files",
+           "tillpulse.plans.telemetry", "tillpulse.plans.warehouse", "tillpulse.plans.refrigeration",
+           "tillpulse.plans.recommendations", "tillpulse.sources.files",
            "tillpulse.sources.jdbc"]
 
 

@@ -6,6 +6,7 @@
   need by salting the big side and replicating only the heavy keys' rows of the
   other side.
 * ``band_join`` joins values to a small table of ``[lo, hi)`` bands.
+* ``interval_join`` joins two large sides on overlapping time spans.
 * ``asof_join`` attaches the latest right row at or before each left row,
   bucketed by time so no single key lands whole in one task.
 """
@@ -78,6 +79,47 @@ def band_join(values: DataFrame, bands: DataFrame, value: Column, lo: str = "ban
     return values.join(F.broadcast(bands), cond, "inner")
 
 
+def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_span: tuple[str, str],
+                  right_span: tuple[str, str], bin_seconds: int = 86_400) -> DataFrame:
+    """Inner join of rows with equal ``keys`` whose time spans overlap, for two large sides.
+
+    A span is named by its first and last column; it ends just before its end,
+    which is open if null. The same column twice makes it a moment. Rows with a
+    null key or start match nothing, nor do spans that end before they begin.
+
+    Spans are cut into bins of ``bin_seconds`` and rows meet per key and bin, so
+    a busy key is split by time. Two long spans share several bins; their pair
+    counts in the bin where the later one begins. A bin as long as a usual span
+    copies few rows. Other columns of the two sides must have different names.
+    """
+    micros = bin_seconds * 1_000_000
+
+    def dealt(df: DataFrame, span: tuple[str, str], other: DataFrame, other_start: str) -> DataFrame:
+        start, end = (F.unix_micros(c) for c in span)
+        if span[0] == span[1]:
+            return df.where(start.isNotNull()).withColumn("_bin", F.floor(start / micros))
+        # No pair counts in a bin after the last start of the other side.
+        horizon = other.agg(F.max(F.unix_micros(other_start))).scalar()
+        last = F.least(end - 1, F.greatest(horizon, start))
+        return df.where(end.isNull() | (end > start)) \
+            .withColumn("_bin", F.explode(F.sequence(F.floor(start / micros), F.floor(last / micros))))
+
+    a = dealt(left, left_span, right, right_span[0]).withColumnsRenamed({k: f"_l_{k}" for k in keys})
+    b = dealt(right, right_span, left, left_span[0]).withColumnRenamed("_bin", "_r_bin")
+
+    def ends_after(span: tuple[str, str], moment: str) -> Column:
+        if span[0] == span[1]:
+            return F.col(span[1]) >= F.col(moment)
+        return F.col(span[1]).isNull() | (F.col(span[1]) > F.col(moment))
+
+    same = F.col("_bin") == F.col("_r_bin")
+    for k in keys:
+        same = same & (F.col(f"_l_{k}") == F.col(k))
+    later = F.floor(F.unix_micros(F.greatest(left_span[0], right_span[0])) / micros)
+    return a.join(b, same & ends_after(left_span, right_span[0]) & ends_after(right_span, left_span[0])
+                  & (F.col("_bin") == later)).drop("_bin", "_r_bin", *[f"_l_{k}" for k in keys])
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

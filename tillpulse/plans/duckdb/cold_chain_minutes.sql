@@ -9,7 +9,8 @@ clean AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY enqueued_ts) AS rn FROM good) WHERE rn = 1)
 , t AS (SELECT c.*, d.min_ok, d.max_ok FROM clean c JOIN devices d ON c.device_id = d.device_id
         WHERE c.metric = 'temperature' AND (d.min_ok IS NOT NULL OR d.max_ok IS NOT NULL)),
-g AS (SELECT *, least((epoch_us(lead(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts, seq, msg_id)) - epoch_us(event_ts)) / 60000000.0, 30.0) AS cover,
-             (max_ok IS NOT NULL AND value > max_ok) OR (min_ok IS NOT NULL AND value < min_ok) AS oor FROM t)
+u AS (SELECT *, (epoch_us(lead(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts, seq, msg_id)) - epoch_us(event_ts)) / 60000000.0 AS gap FROM t),
+g AS (SELECT *, CASE WHEN gap IS NOT NULL THEN least(gap, 30.0) END AS cover,
+             (max_ok IS NOT NULL AND value > max_ok) OR (min_ok IS NOT NULL AND value < min_ok) AS oor FROM u)
 SELECT device_id, CAST(event_ts AS DATE) AS day, count(*) AS readings, coalesce(sum(cover) FILTER (WHERE oor), 0.0) AS out_minutes
 FROM g GROUP BY 1, 2

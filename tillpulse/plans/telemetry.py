@@ -251,7 +251,9 @@ def cold_chain_minutes(spark: SparkSession, base_dir: str, cap_minutes: float =
     r = _clean(t, "device_id", "metric", "event_ts", "value", "seq").where(F.col("metric") == "temperature").join(dev, "device_id")
     r = neighbours(r, ["device_id"], list(_SERIES_ORDER), _hour(), ["event_ts"])
     gap_min = (F.unix_micros(F.col("_next")["event_ts"]) - F.unix_micros("event_ts")) / 60_000_000
-    r = r.withColumn("_cover", F.least(gap_min, F.lit(cap_minutes))).withColumn("_out", out_of_range())
+    # The last reading has no next one and covers nothing; least() alone would give it the cap.
+    r = r.withColumn("_cover", F.when(gap_min.isNotNull(), F.least(gap_min, F.lit(cap_minutes)))) \
+        .withColumn("_out", out_of_range())
     return r.groupBy("device_id", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.sum(F.when(F.col("_out"), F.col("_cover"))), F.lit(0.0)).cast("double").alias("out_minutes"))
