@@ -1,35 +1,26 @@
-"""Published tables: writes count once committed, repeat safely and never delete."""
+"""Written tables: plain writes never touch existing data, repeated ones replace their own partitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillpulse.sources.files import most_files
-from tillpulse.sources.storage import all_parts, commits, latest, publish, write_new
+from tillpulse.sources.storage import read_partitions, replace_partitions, stored, write_new
 
 
-def test_a_rerun_on_new_input_publishes_a_new_version(spark, tmp_path):
+def test_a_repeated_write_replaces_its_own_partitions_only(spark, tmp_path):
     table = str(tmp_path / "t")
-    assert publish(spark.range(3), table) and publish(spark.range(10), table)
-    assert latest(spark, table).count() == 10 and len(commits(spark, table)) == 2
+    assert read_partitions(spark, table, "id long, part string").count() == 0
+    for part, n in (("a", 3), ("b", 5), ("a", 2), ("c", 0)):
+        replace_partitions(spark.range(n).withColumn("part", F.lit(part)), table, ["part"])
+    got = read_partitions(spark, table, "id long, part string").groupBy("part").count().collect()
+    assert sorted(map(tuple, got)) == [("a", 2), ("b", 5)]
+    assert read_partitions(spark, table, "id long, part string", ["part=b", "part=z"]).count() == 5
 
 
-def test_a_committed_key_is_not_written_again(spark, tmp_path):
-    table = str(tmp_path / "t")
-    assert publish(spark.range(3), table, "s-0") and publish(spark.range(3, 5), table, "s-1")
-    assert not publish(spark.range(3), table, "s-0")
-    assert sorted(r.id for r in all_parts(spark, table, "id long").collect()) == [0, 1, 2, 3, 4]
-
-
-def test_an_interrupted_write_is_ignored_and_kept(spark, tmp_path):
-    table = tmp_path / "t"
-    left = table / "data" / "stopped"
-    left.mkdir(parents=True)
-    (left / "part-0.parquet").write_bytes(b"partial")
-    assert all_parts(spark, str(table), "id long").count() == 0
-    assert publish(spark.range(2), str(table), "s-0")
-    assert latest(spark, str(table)).count() == 2
-    assert (left / "part-0.parquet").read_bytes() == b"partial"
-    with pytest.raises(FileNotFoundError):
-        latest(spark, str(tmp_path / "nothing"))
+def test_stored_tables_read_back_even_if_empty(spark, tmp_path):
+    rows = spark.range(4).withColumn("k", F.col("id") % 2)
+    assert sorted(map(tuple, stored(rows, str(tmp_path / "a"), ["k"]).select("id", "k").collect())) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert stored(rows.limit(0), str(tmp_path / "b"), ["k"]).count() == 0
 
 
 def test_plain_files_need_a_new_location(spark, tmp_path):
@@ -41,13 +32,14 @@ def test_plain_files_need_a_new_location(spark, tmp_path):
     assert spark.read.parquet(str(path)).count() == 4
 
 
-def test_command_line_query_publishes_versions(spark, sf_dir, tmp_path):
+def test_command_line_query_writes_once(spark, sf_dir, tmp_path):
     from tillpulse import cli
 
     out = str(tmp_path / "sample")
-    for _ in range(2):
+    cli.main(["query", "member_hash_sample", "--input", sf_dir, "--output", out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(FileExistsError):
         cli.main(["query", "member_hash_sample", "--input", sf_dir, "--output", out])
-    assert len(commits(spark, out)) == 2 and latest(spark, out).count() > 0
 
 
 @pytest.mark.parametrize("size,files", [(0, 1), (200 << 20, 1), (1 << 30, 8), (1181116006, 8), (3 << 30, 24)])

@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     from tillpulse.plans import sales, warehouse
-    from tillpulse.sources.storage import publish
+    from tillpulse.sources.storage import write_new
     from tillpulse.streaming import landing
 
     ap = argparse.ArgumentParser(prog="tillpulse")
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "land":
         landing.land_telemetry(spark, args.source, args.landing, args.quarantine, args.checkpoint)
     else:
-        publish(find_query(args.name)(spark, args.input), args.output)
+        write_new(find_query(args.name)(spark, args.input), args.output)
 
 
 if __name__ == "__main__":

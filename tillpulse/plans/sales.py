@@ -21,7 +21,7 @@ from tillpulse.operators.cleaning import (
 from tillpulse.operators.joins import asof_join, band_join, left_join_nullable
 from tillpulse.session import fresh_dir, prepare
 from tillpulse.sources.tables import Tables, load_table
-from tillpulse.sources.storage import latest, publish
+from tillpulse.sources.storage import stored
 
 
 def _receipts(t: Tables, where=None) -> DataFrame:
@@ -73,9 +73,8 @@ def revenue_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_revenue_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Entry point of the batch analysis job: read the typed tables from
-    ``input_dir``, write the report as Parquet to ``output_dir``, return it."""
-    publish(revenue_report(spark, input_dir), output_dir)
-    return latest(spark, output_dir)
+    ``input_dir``, write the report as Parquet to the new ``output_dir``, return it."""
+    return stored(revenue_report(spark, input_dir), output_dir)
 
 
 def store_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:

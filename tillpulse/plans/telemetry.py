@@ -21,7 +21,7 @@ from tillpulse.operators.joins import skew_safe_join
 from tillpulse.operators.series import last_non_null, neighbours, trailing_totals
 from tillpulse.session import cut_lineage, fresh_dir
 from tillpulse.sources.tables import Tables
-from tillpulse.sources.storage import publish
+from tillpulse.sources.storage import write_new
 
 
 def _clean(t: Tables, *columns: str) -> DataFrame:
@@ -132,7 +132,7 @@ def quarantine_payloads(raw: DataFrame) -> DataFrame:
 def run_payload_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str) -> DataFrame:
     """Parse every payload; write the unparseable ones to ``quarantine_dir``; return all rows."""
     parsed = quarantine_payloads(Tables(spark, input_dir).readings)
-    publish(parsed.where(F.col("corrupt").isNotNull()), quarantine_dir)
+    write_new(parsed.where(F.col("corrupt").isNotNull()), quarantine_dir)
     return parsed
 
 

@@ -7,6 +7,7 @@ to a fresh location and never overwrites a path it is reading.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tillpulse.operators.cleaning import distinct_lines, distinct_receipts, line
 from tillpulse.operators.joins import left_join_nullable
 from tillpulse.session import cut_lineage, fresh_dir
 from tillpulse.sources.tables import Tables, load_table, table_path
-from tillpulse.sources.storage import commits, latest, publish, write_new
+from tillpulse.sources.storage import read_partitions, replace_partitions, stored, write_new
 
 IMAGE_COLS = ["tier", "email", "phone", "city", "home_store_id"]
 
@@ -55,8 +56,7 @@ def merge_members(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_merge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    publish(merge_members(t.members, t.member_updates), output_dir)
-    return latest(spark, output_dir)
+    return stored(merge_members(t.members, t.member_updates), output_dir)
 
 
 def member_cdc_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +110,7 @@ def member_versions(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 def run_member_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     t = Tables(spark, input_dir)
-    publish(member_versions(t.members, t.member_updates), output_dir)
-    return latest(spark, output_dir)
+    return stored(member_versions(t.members, t.member_updates), output_dir)
 
 
 def member_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,8 +128,7 @@ def surrogate(namespace: str, natural) -> F.Column:
 
 
 def _write_dim(df: DataFrame, key: str, path: str) -> DataFrame:
-    publish(df, path)
-    back = latest(df.sparkSession, path)
+    back = stored(df, path)
     dupes = back.groupBy(key).count().where("count > 1").limit(1).count()
     if dupes:
         raise ValueError(f"surrogate key collision in {path}")
@@ -174,8 +172,7 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str,
         F.coalesce("member_key", F.lit(UNKNOWN_KEY)).cast("long").alias("member_key"),
         "qty", line_value().cast("double").alias("net_amount"),
     )
-    publish(fact, f"{output_dir}/fact_line")
-    out["fact_line"] = latest(spark, f"{output_dir}/fact_line")
+    out["fact_line"] = stored(fact, f"{output_dir}/fact_line")
     # The date dimension covers the dates the fact uses, read from the written fact.
     dates = out["fact_line"].where(F.col("date_key") != UNKNOWN_KEY).select("date_key").distinct() \
         .withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
@@ -289,9 +286,9 @@ def run_receipt_constraints(spark: SparkSession, input_dir: str, exceptions_dir:
 
     Every row counts once, but for ``line_key``, where the rows that share a key are one violation.
     """
-    publish(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
+    exceptions = stored(receipt_exceptions(Tables(spark, input_dir)), exceptions_dir)
     shared_key = F.when(F.col("rule") == "line_key", F.struct("receipt_id", "line_no"))
-    return latest(spark, exceptions_dir).groupBy("rule").agg(
+    return exceptions.groupBy("rule").agg(
         F.when(F.col("rule") == "line_key", F.count_distinct(shared_key)).otherwise(F.count(F.lit(1))).alias("violations"))
 
 
@@ -313,10 +310,9 @@ def _typed(summary: DataFrame) -> DataFrame:
                           F.col("last_ingested_at").cast("timestamp"))
 
 
-def fold_summary(summary: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Fold a batch summary into the stored one: counts and sums add, extremes combine."""
-    both = _typed(delta) if summary is None else _typed(summary).unionByName(_typed(delta))
-    return _typed(both.groupBy(*SUMMARY_KEYS).agg(
+def fold_summary(deltas: DataFrame) -> DataFrame:
+    """One row per store and day from the rows of several loads: counts and sums add, extremes combine."""
+    return _typed(deltas.groupBy(*SUMMARY_KEYS).agg(
         F.sum("receipts").alias("receipts"), F.sum("total").alias("total"),
         F.min("min_total").alias("min_total"), F.max("max_total").alias("max_total"),
         F.max("last_ingested_at").alias("last_ingested_at")))
@@ -340,38 +336,32 @@ def batch_deltas(receipts: DataFrame, stores: DataFrame, load_col: str = "_load"
         F.max("ingested_at").alias("last_ingested_at"))
 
 
-def _summary_days(spark: SparkSession, table: str, newest: dict) -> DataFrame | None:
-    """The summary rows of some business dates; ``newest`` names the write that holds each date's current rows."""
-    if not newest:
-        return None
-    where = spark.createDataFrame([(path.rsplit("part=", 1)[1], day) for day, path in newest.items()],
-                                  "_part string, _day date")
-    rows = spark.read.schema(f"{SUMMARY_SCHEMA}, part string").option("basePath", f"{table}/data").parquet(*set(newest.values()))
-    current = (rows["part"] == where["_part"]) & rows["business_date"].eqNullSafe(where["_day"])
-    return rows.join(where, current, "left_semi").drop("part")
+def refresh_days(deltas: DataFrame, summary_dir: str, load: date, days: list[date]) -> None:
+    """Bring the summary of some business dates up to date with all loads up to ``load``.
+
+    Each date is a partition of the summary and is replaced as a whole, so a repeated load changes nothing.
+    """
+    current = deltas.where(F.col("business_date").isin(days) & (F.col("load") <= F.lit(load)))
+    replace_partitions(fold_summary(current).repartition("business_date"), summary_dir, ["business_date"])
 
 
 def replay_daily_loads(spark: SparkSession, receipts: DataFrame, stores: DataFrame, root: str) -> DataFrame:
     """Fold the receipt loads into the summary one ingestion day (UTC) at a time.
 
-    A load writes new rows for the business dates it touches and leaves all
-    others alone, so its cost does not grow with the history. Nothing is
-    overwritten while it is read. Only the list of dates passes through the
-    driver. Returns the summary after the last load.
+    What each load adds is kept apart, by business date and load. A load reads
+    and rewrites only the business dates it touches, so its cost does not grow
+    with the history. Only the list of dates passes through the driver. Returns
+    the summary after the last load.
     """
-    loads = receipts.withColumn("_load", F.to_date("ingested_at"))
-    publish(batch_deltas(loads, stores), f"{root}/deltas", partition_by=["_load"])
-    deltas, table, newest = latest(spark, f"{root}/deltas"), f"{root}/summary", {}
+    loads = receipts.withColumn("load", F.to_date("ingested_at")).where("load is not null")
+    deltas = stored(batch_deltas(loads, stores, "load").where("business_date is not null").repartition("business_date"),
+                    f"{root}/deltas", partition_by=["business_date", "load"])
     touched: dict = {}
-    for row in deltas.select("_load", "business_date").distinct().orderBy("_load").collect():
-        touched.setdefault(row["_load"], []).append(row["business_date"])
+    for row in deltas.select("load", "business_date").distinct().orderBy("load").collect():
+        touched.setdefault(row["load"], []).append(row["business_date"])
     for load, days in touched.items():
-        delta = deltas.where(F.col("_load").eqNullSafe(F.lit(load))).drop("_load")
-        before = _summary_days(spark, table, {day: newest[day] for day in days if day in newest})
-        publish(fold_summary(before, delta), table)
-        newest.update(dict.fromkeys(days, commits(spark, table)[-1][1]))
-    summary = _summary_days(spark, table, newest)
-    return spark.createDataFrame([], SUMMARY_SCHEMA) if summary is None else summary
+        refresh_days(deltas, f"{root}/summary", load, days)
+    return read_partitions(spark, f"{root}/summary", SUMMARY_SCHEMA)
 
 
 def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,13 +375,11 @@ def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Raw receipts and lines to cleaned tables, rejected lines with a reason, and a
-    daily store summary. A rerun publishes new versions;
-    on the same input they are equal."""
+    daily store summary, all in the new location ``output_dir``."""
     t = Tables(spark, input_dir)
     stores = t.stores
     receipts = distinct_receipts(t.receipts).join(stores.select("store_id"), "store_id", "left_semi")
-    publish(receipts, f"{output_dir}/receipts_clean")
-    clean_r = latest(spark, f"{output_dir}/receipts_clean")
+    clean_r = stored(receipts, f"{output_dir}/receipts_clean")
     lines = distinct_lines(t.receipt_lines)
     known_r = clean_r.select("receipt_id").withColumn("_r_ok", F.lit(True))
     known_p = t.products.select("product_id").withColumn("_p_ok", F.lit(True))
@@ -400,11 +388,9 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
               .when(F.col("product_id").isNull(), "missing_product")
               .when(F.col("_p_ok").isNull(), "unknown_product"))
     checked = checked.withColumn("reason", reason).drop("_r_ok", "_p_ok")
-    publish(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
-    staged = latest(spark, f"{output_dir}/_lines_checked")
-    publish(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
-    publish(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
-    clean_l = latest(spark, f"{output_dir}/lines_clean")
+    staged = stored(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
+    clean_l = stored(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
+    rejected = stored(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
 
     per_receipt = clean_l.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_value()).alias("_rev"))
     r = non_void(clean_r).join(stores.select("store_id", "timezone"), "store_id") \
@@ -414,9 +400,8 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
         F.count_if(F.col("status") == "REFUND").alias("refunds"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"))
-    publish(summary, f"{output_dir}/daily_summary")
-    names = ["receipts_clean", "lines_clean", "lines_rejected", "daily_summary"]
-    return {n: latest(spark, f"{output_dir}/{n}") for n in names}
+    return {"receipts_clean": clean_r, "lines_clean": clean_l, "lines_rejected": rejected,
+            "daily_summary": stored(summary, f"{output_dir}/daily_summary")}
 
 
 def receipts_refine_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Published tables: every write goes to a folder of its own and counts once it is committed.
+"""Writing tables: plain files in a new place, or partitions that a repeated write replaces.
 
-A published table is a folder with ``data`` (one folder per write) and
-``commits`` (one empty file per committed write, its name holding order, key
-and folder). Readers follow the commits, so an interrupted write is never seen
-and never in the way, a repeated job adds a new version, and nothing has to be
-deleted. One job at a time may write to a table.
+Batch jobs write each table once, to a location without data. Jobs that add to
+a table again and again write whole partitions with Spark's dynamic partition
+overwrite, named after what they hold, such as a day or a micro-batch. A
+repeated or resumed write replaces exactly its own partitions.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +20,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_new(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+def write_new(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
               options: dict | None = None) -> None:
     """Write plain files to ``path``, which must not exist or be empty; else ``FileExistsError``."""
     fs, p = _fs(df.sparkSession, path)
@@ -29,48 +29,32 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
     df.write.mode("append").format(fmt).options(**(options or {})).partitionBy(*(partition_by or [])).save(path)
 
 
-def commits(spark: SparkSession, table: str) -> list[tuple[str, str]]:
-    """Key and data folder of each committed write, oldest first."""
-    fs, p = _fs(spark, f"{table}/commits")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-    return [(key, f"{table}/data/part={folder}") for _, key, folder in (name.split("~") for name in names)]
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to the new location ``path`` and read it back."""
+    write_new(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(df: DataFrame, table: str, key: str = "", partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` as the next part or version of ``table`` and commit it.
+def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Write the partitions that ``df`` has rows for, in place of those of the same name; others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table)
 
-    A write with a ``key`` that is committed already is skipped, which makes
-    replayed micro-batches harmless. Returns whether it wrote.
+
+def read_partitions(spark: SparkSession, table: str, schema: StructType | str, only: Sequence[str] | None = None) -> DataFrame:
+    """A table written by partitions; without rows if nothing has been written yet.
+
+    ``only`` names the top partitions to read, as ``column=value``; the others are not even listed.
     """
-    spark = df.sparkSession
-    done = commits(spark, table)
-    if key and any(k == key for k, _ in done):
-        return False
-    folder = uuid.uuid4().hex
-    df.write.partitionBy(*(partition_by or [])).parquet(f"{table}/data/part={folder}")
-    fs, p = _fs(spark, f"{table}/commits/{len(done):09d}~{key}~{folder}")
-    fs.create(p, False).close()
-    return True
-
-
-def latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a published table."""
-    done = commits(spark, table)
-    if not done:
-        raise FileNotFoundError(f"nothing is published at {table}")
-    return spark.read.parquet(done[-1][1])
-
-
-def all_parts(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """All committed writes of a published table together."""
     empty = spark.createDataFrame([], schema)
-    folders = [folder for _, folder in commits(spark, table)]
-    if not folders:
-        return empty
-    return spark.read.schema(empty.schema).option("basePath", f"{table}/data").parquet(*folders).select(empty.columns)
+    paths = [table] if only is None else [f"{table}/{name}" for name in only]
+    paths = [path for path in paths if (where := _fs(spark, path))[0].exists(where[1])]
+    return spark.read.schema(empty.schema).option("basePath", table).parquet(*paths) if paths else empty
 
 
-def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
-    """A micro-batch's key: the stream's own id, kept in its checkpoint, and the batch number."""
-    stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-    return f"{stream}-{batch_id}"
+def of_batch(df: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """``df`` with the columns ``stream`` and ``batch``, which name the micro-batch it comes from.
+
+    A stream has an id of its own, kept in its checkpoint, so several may write to one table.
+    """
+    stream = df.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+    return df.withColumn("stream", F.lit(stream)).withColumn("batch", F.lit(batch_id).cast("long"))
