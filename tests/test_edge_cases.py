@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillpulse.plans import members
 from tillpulse.plans.warehouse import member_versions, merge_members
 
 UTC = dt.timezone.utc
@@ -71,3 +72,30 @@ def test_session_boundary_exactly_one_gap_apart(spark):
     df = spark.createDataFrame(rows, "k int, ts timestamp")
     s = df.groupBy(F.session_window("ts", "30 minutes"), "k").count().orderBy("session_window").collect()
     assert [r["count"] for r in s] == [2, 1]
+
+
+def test_win_back_follows_not_in_with_nulls(spark, tmp_path):
+    # Made-up purchases: member 1 bought product 10 again, member 2 an unknown product, member 3 nothing later.
+    receipts = [(1, 1, "COMPLETED", "2025-02-01"), (2, 1, "COMPLETED", "2025-05-01"), (3, 2, "COMPLETED", "2025-02-02"),
+                (4, 2, "COMPLETED", "2025-06-30"), (5, 3, "COMPLETED", "2025-03-31"), (6, 3, "VOID", "2025-05-01"),
+                (7, 3, "COMPLETED", "2025-07-01"), (8, None, "COMPLETED", "2025-02-01")]
+    lines = [(1, 10, 1), (1, 11, 2), (2, 10, 1), (3, 10, 1), (4, None, 1), (5, 10, 1), (5, None, 1), (5, 12, -1),
+             (6, 10, 1), (7, 10, 1), (8, 10, 1)]
+    spark.createDataFrame(receipts, "receipt_id long, member_id long, status string, day string") \
+        .withColumn("opened_at", F.col("day").cast("timestamp")).drop("day").write.parquet(str(tmp_path / "receipts.parquet"))
+    spark.createDataFrame(lines, "receipt_id long, product_id long, qty long") \
+        .withColumn("qty", F.col("qty").cast("decimal(12,3)")).write.parquet(str(tmp_path / "receipt_lines.parquet"))
+    got = sorted((r.member_id, r.product_id) for r in members.winback_products(spark, str(tmp_path)).collect())
+    assert got == [(1, 11), (3, 10)]
+
+
+def test_shoppers_of_several_days_count_once(spark):
+    # Made-up visits: three members on the first day, two of them and a new one later.
+    rows = [(1, "2025-01-01", m) for m in (1, 2, 3, 3)] + [(1, "2025-01-07", 1), (1, "2025-01-08", 4), (1, "2025-03-01", 2),
+                                                         (1, "2025-01-02", None), (2, "2025-01-08", 9)]
+    receipts = spark.createDataFrame(rows, "store_id long, day string, member_id long") \
+        .select("store_id", "member_id", F.col("day").cast("timestamp").alias("opened_at"), F.lit("COMPLETED").alias("status"))
+    daily = members.shoppers_by_day(receipts)
+    got = daily.select("store_id", "day", *[members.shoppers_up_to(daily, n).alias(f"n{n}") for n in (7, 28, None)]).collect()
+    assert sorted((r.store_id, str(r.day)[5:], *r[2:]) for r in got) == [
+        (1, "01-01", 3, 3, 3), (1, "01-07", 3, 3, 3), (1, "01-08", 2, 4, 4), (1, "03-01", 1, 1, 4), (2, "01-08", 1, 1, 1)]

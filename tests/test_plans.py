@@ -3,7 +3,7 @@ accidental Cartesian products, hot keys are not funnelled into one window."""
 
 import pytest
 
-from tillpulse.plans import members, sales, telemetry
+from tillpulse.plans import catalog, members, sales, telemetry
 
 
 def _plan(df) -> str:
@@ -65,3 +65,8 @@ def test_payloads_are_parsed_once(spark, sf_dir, fn):
 def test_clean_readings_shuffle_only_needed_columns(spark, sf_dir):
     plan = _plan(telemetry.device_uptime_daily(spark, sf_dir))
     assert plan.count("Sort [msg_id") == 1 and "seq" not in plan and "unit" not in plan
+
+
+def test_substitutes_join_by_category_not_in_a_nested_loop(spark, sf_dir):
+    plan = catalog.product_substitutes(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

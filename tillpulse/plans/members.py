@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -19,6 +19,7 @@ from tillpulse.operators.joins import asof_join
 from tillpulse.operators.ranking import positions, tile
 from tillpulse.operators.series import previous_rows, running_sum
 from tillpulse.session import fresh_dir
+from tillpulse.sources.storage import stored
 from tillpulse.sources.tables import Tables
 
 Q1 = ("2025-01-01 00:00:00", "2025-04-01 00:00:00")
@@ -360,3 +361,52 @@ def member_export_mask(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("birth_year") >= 1910, (F.floor(F.col("birth_year") / 10) * 10)).cast("int").alias("birth_decade"),
         "tier",
     )
+
+
+def shoppers_by_day(receipts: DataFrame) -> DataFrame:
+    """One bounded summary of its members, a sketch of at most a few kilobytes, per store and day."""
+    return non_void(receipts).where(F.col("member_id").isNotNull()) \
+        .groupBy("store_id", F.to_date("opened_at").alias("day")).agg(F.hll_sketch_agg("member_id", 12).alias("shoppers"))
+
+
+def shoppers_up_to(daily: DataFrame, days: int | None = None) -> Column:
+    """Estimated distinct members of a store in the ``days`` that end with the row's day; from its first day if None.
+
+    Sketches are merged, so a member seen on several days counts once.
+    """
+    span = Window.partitionBy("store_id").orderBy(F.unix_date("day")) \
+        .rangeBetween(Window.unboundedPreceding if days is None else 1 - days, Window.currentRow)
+    return F.hll_sketch_estimate(F.hll_union_agg("shoppers").over(span))
+
+
+def shoppers_any_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct shoppers of each store over the last 7 and 28 days and overall, for every day with one.
+
+    The receipts are read once, to store the daily summaries; all spans are answered from these.
+    """
+    daily = stored(shoppers_by_day(Tables(spark, base_dir).receipts), fresh_dir(spark, "daily_shoppers"))
+    return daily.select("store_id", "day", *[shoppers_up_to(daily, days).alias(name) for name, days in
+                                             (("members_7d", 7), ("members_28d", 28), ("members_all", None))])
+
+
+def winback_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products a member bought in the first quarter and certainly not in the second.
+
+    This is NOT IN with its rule for nulls: an unknown product bought in the
+    second quarter could be any, so its buyer is left out. A null test and a
+    plain anti join say the same without a broadcast of all purchases.
+    """
+    t = Tables(spark, base_dir)
+    receipts = distinct_receipts(t.receipts.where((F.col("status") == "COMPLETED") & F.col("member_id").isNotNull()))
+
+    def bought(period: tuple[str, str]) -> DataFrame:
+        lo, hi = (F.lit(x).cast("timestamp") for x in period)
+        in_period = receipts.where((F.col("opened_at") >= lo) & (F.col("opened_at") < hi))
+        return t.receipt_lines.where(F.col("qty") > 0).select("receipt_id", "product_id") \
+            .join(in_period.select("receipt_id", "member_id", "opened_at"), "receipt_id") \
+            .groupBy("member_id", "product_id").agg(F.max("opened_at").alias("last_bought"))
+
+    later = bought(Q2)
+    unsure = later.where(F.col("product_id").isNull()).select("member_id")
+    return bought(Q1).where(F.col("product_id").isNotNull()).join(unsure, "member_id", "left_anti") \
+        .join(later.where(F.col("product_id").isNotNull()), ["member_id", "product_id"], "left_anti")

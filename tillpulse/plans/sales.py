@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tillpulse.functions.calendar import local_date, month_start, whole_seconds_between
+from tillpulse.functions.returns import ServeReturns
 from tillpulse.functions.stats import finite_or_null
 from tillpulse.functions.udfs import weighted_mean
 from tillpulse.operators.cleaning import (
@@ -21,7 +22,7 @@ from tillpulse.operators.cleaning import (
 from tillpulse.operators.joins import asof_join, band_join, left_join_nullable
 from tillpulse.session import fresh_dir, prepare
 from tillpulse.sources.tables import Tables, load_table
-from tillpulse.sources.storage import stored
+from tillpulse.sources.storage import stored, write_new
 
 
 def _receipts(t: Tables, where=None) -> DataFrame:
@@ -594,3 +595,35 @@ def store_takings_forecast(spark: SparkSession, base_dir: str, as_of: str = "202
     return ahead.join(daily, ["store_id", "day"], "left").select(
         "store_id", "day", F.coalesce("actual", F.lit(0.0)).alias("actual"),
         (F.col("_mean") * F.coalesce("_factor", F.lit(1.0))).alias("forecast"))
+
+
+def returns_without_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods returned without a receipt, matched to the member's earlier purchases, oldest first.
+
+    Only products that the member has returned this way go through the table function.
+    """
+    t = Tables(spark, base_dir)
+    receipts = _receipts(t, NON_VOID).where(F.col("member_id").isNotNull()) \
+        .select("receipt_id", "member_id", "opened_at", "status", "orig_receipt_id")
+    qty, none = F.col("qty"), F.lit(0).cast("decimal(22,3)")
+    bought = F.sum(F.when((qty > 0) & (F.col("status") == "COMPLETED"), qty))
+    returned = -F.sum(F.when((qty < 0) & F.col("orig_receipt_id").isNull(), qty))
+    moves = distinct_lines(t.receipt_lines.where(F.col("product_id").isNotNull())).join(receipts, "receipt_id") \
+        .groupBy("receipt_id", "product_id", "member_id", "opened_at") \
+        .agg(F.coalesce(bought, none).alias("bought"), F.coalesce(returned, none).alias("returned"))
+    for_return = moves.where("returned > 0").select("member_id", "product_id").distinct()
+    moves = moves.join(for_return, ["member_id", "product_id"], "left_semi")
+    # A receipt that takes back and sells the same product serves its return first.
+    parts = moves.where("returned > 0").withColumn("bought", none).withColumn("sells", F.lit(0)) \
+        .unionByName(moves.where("bought > 0").withColumn("returned", none).withColumn("sells", F.lit(1)))
+    return ServeReturns(parts.asTable().partitionBy("member_id", "product_id").orderBy("opened_at", "sells", "receipt_id"))
+
+
+def combine_loads(first: DataFrame, second: DataFrame, combined_dir: str) -> DataFrame:
+    """Write two loads as one table, repeats kept, and return the rows that both hold.
+
+    A row comes as often as in the load that has it fewer times. Both steps
+    count equal rows before they are exchanged.
+    """
+    write_new(first.unionAll(second), combined_dir)
+    return first.intersectAll(second)

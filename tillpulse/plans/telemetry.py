@@ -7,6 +7,8 @@ apply the same rules to the table in batch.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,7 @@ from tillpulse.operators.cleaning import (
     non_void, normalized_metric, payload_is_object, to_celsius,
 )
 from tillpulse.operators.joins import skew_safe_join
+from tillpulse.operators.levels import level_runs
 from tillpulse.operators.series import last_non_null, neighbours, trailing_totals
 from tillpulse.session import cut_lineage, fresh_dir
 from tillpulse.sources.tables import Tables
@@ -334,3 +337,31 @@ def device_battery_trend(spark: SparkSession, base_dir: str, low: int = LOW_BATT
         "device_id", "readings", F.col("_last.event_ts").alias("last_ts"), F.col("_last.bat").alias("last_bat"),
         "slope_per_day", "days_left",
         ((F.col("_last.bat") < low) | F.coalesce(F.col("days_left") <= soon_days, F.lit(False))).alias("at_risk"))
+
+
+def _runs_of_series(days: pa.Table) -> pa.Table:
+    """The runs of one device's metric; ``days`` holds one mean per date."""
+    days = days.sort_by("day")
+    values = days["mean"].to_numpy()
+    starts = np.array(level_runs(values))
+    ends = np.append(starts[1:], len(values))
+    level = np.array([values[a:b].mean() for a, b in zip(starts, ends)])
+    runs = len(starts)
+    return pa.table({
+        "device_id": days["device_id"][:runs], "metric": days["metric"][:runs],
+        "run_no": pa.array(range(1, runs + 1), pa.int32()), "from_day": days["day"].take(pa.array(starts)),
+        "to_day": days["day"].take(pa.array(ends - 1)), "days": pa.array(ends - starts, pa.int64()),
+        "level": level, "change": pa.array([None, *np.diff(level)], pa.float64())})
+
+
+def sensor_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spans of days over which each sensor kept its level, and by how much it shifted between them.
+
+    Readings become one mean per day before they are grouped, so a group has as
+    many rows as the sensor has days, however often it reports.
+    """
+    daily = _clean(Tables(spark, base_dir), "device_id", "metric", "event_ts", "value") \
+        .groupBy("device_id", "metric", F.to_date("event_ts").alias("day")).agg(F.avg("value").alias("mean"))
+    return daily.groupBy("device_id", "metric").applyInArrow(
+        _runs_of_series, "device_id long, metric string, run_no int, from_day date, to_day date, days long, level double, "
+                         "change double")

@@ -373,13 +373,21 @@ def daily_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- layered refine flow ---------------------------------------------------------
 
-def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Raw receipts and lines to cleaned tables, rejected lines with a reason, and a
-    daily store summary, all in the new location ``output_dir``."""
+def refine(spark: SparkSession, input_dir: str, output_dir: str, load: str = "all") -> dict[str, DataFrame]:
+    """Raw receipts and lines to cleaned tables, rejected lines with a reason, and a daily store summary.
+
+    ``load`` names the input. Each table in ``output_dir`` has one partition per
+    load, which a rerun on the same input replaces by equal rows. Returns the
+    load's rows of each table.
+    """
+    def written(df: DataFrame, name: str) -> DataFrame:
+        replace_partitions(df.withColumn("load", F.lit(load)), f"{output_dir}/{name}", ["load"])
+        return read_partitions(spark, f"{output_dir}/{name}", df.schema, [f"load={load}"]).select(df.columns)
+
     t = Tables(spark, input_dir)
     stores = t.stores
     receipts = distinct_receipts(t.receipts).join(stores.select("store_id"), "store_id", "left_semi")
-    clean_r = stored(receipts, f"{output_dir}/receipts_clean")
+    clean_r = written(receipts, "receipts_clean")
     lines = distinct_lines(t.receipt_lines)
     known_r = clean_r.select("receipt_id").withColumn("_r_ok", F.lit(True))
     known_p = t.products.select("product_id").withColumn("_p_ok", F.lit(True))
@@ -388,9 +396,9 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
               .when(F.col("product_id").isNull(), "missing_product")
               .when(F.col("_p_ok").isNull(), "unknown_product"))
     checked = checked.withColumn("reason", reason).drop("_r_ok", "_p_ok")
-    staged = stored(checked, f"{output_dir}/_lines_checked", partition_by=["reason"])
-    clean_l = stored(staged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/lines_clean")
-    rejected = stored(staged.where(F.col("reason").isNotNull()), f"{output_dir}/lines_rejected")
+    checked = cut_lineage(checked)
+    clean_l = written(checked.where(F.col("reason").isNull()).drop("reason"), "lines_clean")
+    rejected = written(checked.where(F.col("reason").isNotNull()), "lines_rejected")
 
     per_receipt = clean_l.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_value()).alias("_rev"))
     r = non_void(clean_r).join(stores.select("store_id", "timezone"), "store_id") \
@@ -401,7 +409,7 @@ def refine(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Da
         F.count_if(F.col("status") == "REFUND").alias("refunds"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"))
     return {"receipts_clean": clean_r, "lines_clean": clean_l, "lines_rejected": rejected,
-            "daily_summary": stored(summary, f"{output_dir}/daily_summary")}
+            "daily_summary": written(summary, "daily_summary")}
 
 
 def receipts_refine_daily(spark: SparkSession, base_dir: str) -> DataFrame:
