@@ -41,9 +41,10 @@ def test_skew_safe_join_equals_plain_join(spark):
                                 "id long, k long, v double")
     small = spark.createDataFrame([(k, f"d{k}") for k in range(6)], "k long, name string")
     plain = big.join(small, "k").select("id", "k", "v", "name")
-    salted = skew_safe_join(big, small, "k").select("id", "k", "v", "name")
+    assert sorted(plain.collect()) == sorted(skew_safe_join(big, small, "k").select("id", "k", "v", "name").collect())
+    salted = skew_safe_join(big, small, "k", few=0).select("id", "k", "v", "name")
     assert sorted(plain.collect()) == sorted(salted.collect())
-    left = skew_safe_join(big, small, "k", how="left").select("id", "k", "v", "name")
+    left = skew_safe_join(big, small, "k", how="left", few=0).select("id", "k", "v", "name")
     assert sorted(left.collect(), key=str) == sorted(big.join(small, "k", "left").select("id", "k", "v", "name").collect(), key=str)
 
 

@@ -38,7 +38,7 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str, right_key: s
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str], how: str = "inner",
-                   counts: DataFrame | None = None, heavy_share: float | None = None) -> DataFrame:
+                   counts: DataFrame | None = None, heavy_share: float | None = None, few: int = 50_000) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting heavy keys over several tasks.
 
     A key is heavy if it holds more than ``heavy_share`` of ``big``'s rows, by
@@ -50,11 +50,14 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str],
     so the result equals the plain join.
 
     ``counts`` has the keys and ``count``, their rows in ``big``, if the caller
-    knows them already; else they are counted.
+    knows them already; else they are counted, unless ``small`` has no more than
+    ``few`` rows and can go to every task whole.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if counts is None and small.limit(few + 1).count() <= few:
+        return big.join(F.broadcast(small), keys, how)
     if heavy_share is None:
         heavy_share = 1 / (4 * int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if counts is None:

@@ -29,11 +29,10 @@ IMAGE_COLS = ["tier", "email", "phone", "city", "home_store_id"]
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change per member: highest change_seq, whatever the arrival order.
 
-    Replayed copies share change_seq and collapse; the choice is an aggregate
-    (max_by), so applying the feed twice gives the same winners.
+    Replayed copies share change_seq and everything else, so whichever wins
+    applying the feed twice gives the same result.
     """
-    c = changes.dropDuplicates(["change_seq"])
-    win = c.groupBy("member_id").agg(F.max_by(F.struct("change_seq", "op", *IMAGE_COLS), "change_seq").alias("_w"))
+    win = changes.groupBy("member_id").agg(F.max_by(F.struct("change_seq", "op", *IMAGE_COLS), "change_seq").alias("_w"))
     return win.select("member_id", *[F.col(f"_w.{x}").alias(x) for x in ["change_seq", "op", *IMAGE_COLS]])
 
 
