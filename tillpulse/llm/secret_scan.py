@@ -23,19 +23,20 @@ from tillpulse.sources.tables import load_table
 _CREDENTIAL = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth(?!ors?\b)|credential|private|bearer)"
 CREDENTIAL_WORDS = _CREDENTIAL
 #: A credential's name up to the end of a word, as in DB_PASSWORD, secretKey or tokens.
-_NAME = _CREDENTIAL + r"(?:s|[A-Z0-9_.-][\w.-]{0,20})?"
-#: The password of user:password@host.
-_IN_URL = r"(?<=:)(?<=://[^\s/@:]{0,64}:)[^\s/\"'<>]+(?=@)"
-#: What follows name=, name: or <name>: the quoted string, or all up to a space, a closing tag or the next name=.
-_ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=>]\s{0,3}[\"']?)(?<=" + _NAME + r"[\"']?\s{0,3}(?::=|=>|[:=>])\s{0,3}[\"']?)"
-             r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')"
+_NAME = _CREDENTIAL + r"(?:s|[A-Z0-9_.-][\w.-]*+)?"
+#: Up to the password of user:password@host, and the password.
+_IN_URL = r"(://[^\s/@:]*+:)([^\s/\"'<>]+)(?=@)"
+#: name=, name: or <name>, and what follows: the quoted string, or all up to a space, a closing tag or the next name=.
+_ASSIGNED = ("(" + _NAME + r"[\"']?\s*+(?::=|=>|[:=>])\s*+[\"']?)"
+             r"((?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')"
              r"|(?![\"':=>])(?:(?!</|[;&,][\w -]{1,30}=|[\"'](?:[\s,;:)\]}<>]|$))\S)+(?<![,;.)\]}\"']))")
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opusr]_|github_pat_|glpat-|xox[abeoprs]-|[srp]k_(?:live|test)_|sk-|npm_|pypi-|hf_|SG\.|eyJ)"
 _KEY = r"(?<![A-Za-z0-9])" + KEY_PREFIX + r"[A-Za-z0-9._/+=-]{7,}[A-Za-z0-9_/+=-]"
 #: A run of 16 or more characters of keys and encodings that holds a digit and does not start with name=.
 _LONG = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{16})"
-         r"(?![A-Za-z0-9+/_-]{0,40}?" + _NAME + r"=[^=\s])[A-Za-z0-9+/_=-]+")
-CANDIDATE = "|".join([_IN_URL, _ASSIGNED, _KEY, _LONG])
+         r"(?![A-Za-z0-9+/_-]*?" + _NAME + r"=[^=\s])[A-Za-z0-9+/_=-]+")
+#: What leads to a candidate is in groups 1 and 3, the candidate itself in 2, 4 and 5.
+CANDIDATE = f"{_IN_URL}|{_ASSIGNED}|({_KEY}|{_LONG})"
 HARMLESS_WORDS = r"(?i)\b(sha\d*|md5|commit|checksum|digest|uuid|guid|card|order|invoice|phone|isbn|version|hash|example)\b"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?)([/._-]|$)"
 CONFIG_PATHS = r"(?i)(\.env|\.pem|\.key|\.ya?ml|\.json|\.toml|\.ini|\.cfg|\.conf|\.properties)$"
@@ -51,7 +52,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``start`` counts characters from 0; ``before`` and ``after`` are up to 60 characters beside the candidate.
     """
     text = F.translate("text", _OPEN + _CLOSE, "  ")
-    marked = F.regexp_replace(text, CANDIDATE, f"{_OPEN}$0{_CLOSE}")
+    marked = F.regexp_replace(text, CANDIDATE, f"$1$3{_OPEN}$2$4$5{_CLOSE}")
     parts = docs.where(text.rlike(CANDIDATE)).select("doc_id", "path", F.split(marked, _OPEN).alias("parts"))
 
     def describe(i: Column) -> Column:
@@ -75,7 +76,7 @@ def dictionary(docs: DataFrame, least_share: float = 1e-3) -> DataFrame:
     Candidates are taken out of the texts first. So neither copies of a text
     nor the size of the table turn parts of random strings into words.
     """
-    texts = docs.where("text is not null").select(F.regexp_replace("text", CANDIDATE, " ").alias("text")).distinct()
+    texts = docs.where("text is not null").select(F.regexp_replace("text", CANDIDATE, "$1$3 ").alias("text")).distinct()
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda word: F.length(word) >= 3)
     # The empty word stands in every text, so its count is the number of texts.
     counts = cut_lineage(texts.select(F.explode(F.concat(F.array(F.lit("")), words)).alias("word")).groupBy("word").count())
