@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tillpulse.llm.example_findings import example_findings
 from tillpulse.session import cut_lineage
 from tillpulse.sources.tables import load_table
 
@@ -27,11 +28,13 @@ _NAME = _CREDENTIAL + r"(?:s|[A-Z0-9_.-][\w.-]*+)?"
 #: Up to the password of user:password@host, and the password.
 _IN_URL = r"(://[^\s/@:]*+:)([^\s/\"'<>]+)(?=@)"
 #: name=, name: or <name>, and what follows: the quoted string, or all up to a space, a closing tag or the next name=.
-_ASSIGNED = ("(" + _NAME + r"[\"']?\s*+(?::=|=>|[:=>])\s*+[\"']?)"
+#: Text behind a closing tag is not assigned to its name.
+_ASSIGNED = ("(" + _NAME + r"[\"']?\s*+(?::=|=>|[:=]|>(?<!</[\w.:-]{1,200}>))\s*+[\"']?)"
              r"((?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')"
              r"|(?![\"':=>])(?:(?!</|[;&,][\w -]{1,30}=|[\"'](?:[\s,;:)\]}<>]|$))\S)+(?<![,;.)\]}\"']))")
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opusr]_|github_pat_|glpat-|xox[abeoprs]-|[srp]k_(?:live|test)_|sk-|npm_|pypi-|hf_|SG\.|eyJ)"
-_KEY = r"(?<![A-Za-z0-9])" + KEY_PREFIX + r"[A-Za-z0-9._/+=-]{7,}[A-Za-z0-9_/+=-]"
+_KEY = (r"(?<![A-Za-z0-9])" + KEY_PREFIX + r"[A-Za-z0-9._/+=-]{7,}[A-Za-z0-9_/+=-]"
+        r"|(?<=[Bb]earer\s)[A-Za-z0-9._~/+=-]{15,}[A-Za-z0-9_~/+=-]")
 #: A run of 16 or more characters of keys and encodings that holds a digit and does not start with name=.
 _LONG = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{16})"
          r"(?![A-Za-z0-9+/_-]*?" + _NAME + r"=[^=\s])[A-Za-z0-9+/_=-]+")
@@ -110,23 +113,21 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
         path.rlike(CONFIG_PATHS).cast("double").alias("config_path"))
 
 
-def sure_label() -> Column:
-    """Labels for findings that need no reviewer: 1 for an assigned credential, 0 for plain numbers,
-    identifiers made of words and hashes named as such; null for all others."""
-    return (F.when((F.col("digits") > 0.95) | (F.col("covered") > 0.6) | F.col("value").rlike(r"^[0-9-]+$"), 0.0)
-            .when((F.col("harmless_word") == 1) & (F.col("credential_word") == 0), 0.0)
-            .when((F.col("credential_word") == 1) & (F.col("assigned") == 1) & (F.col("variety") < 0.95), 1.0))
+def example_labels(spark: SparkSession, words: DataFrame) -> DataFrame:
+    """The made-up labelled findings with their ``FEATURES``; ``words`` is the dictionary."""
+    examples = example_findings(spark)
+    return with_features(candidates(examples), words).join(examples.select("doc_id", "label"), "doc_id")
 
 
 def judge(found: DataFrame, labelled: DataFrame, most_labelled: int = 50_000, trees: int = 30) -> DataFrame:
     """Add ``probability`` of being a secret to ``found``, learnt from ``labelled``.
 
     Both have the ``FEATURES``; ``labelled`` also has ``value`` and ``label`` (1 secret, 0
-    false positive; null is left out). At most ``most_labelled`` labelled rows,
+    false positive; null is left out). At most ``most_labelled`` different labelled rows,
     chosen by hash, train the forest. If they hold only one label, that is the
     probability of all; if there are none, it is 0.5.
     """
-    sample = cut_lineage(labelled.where("label is not null").select("label", "value", *FEATURES)
+    sample = cut_lineage(labelled.where("label is not null").select("label", "value", *FEATURES).distinct()
                          .orderBy(F.xxhash64("value", *FEATURES)).limit(most_labelled))
     labels = [row.label for row in sample.select("label").distinct().collect()]
     if len(labels) < 2:
@@ -144,16 +145,17 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5)
 
     ``docs`` has a unique ``doc_id`` (rows without one are left out), ``text`` and, as the path,
     ``source``; other columns are ignored. ``labelled`` holds reviewed findings
-    as made by :func:`with_features` with a ``label``; without it, the findings
-    that :func:`sure_label` can label train the forest. Returns ``doc_id``,
+    as made by :func:`with_features` with a ``label``; without it, made-up
+    findings with known labels train the forest. Returns ``doc_id``,
     ``start``, ``value``, ``probability`` and ``is_secret`` (``least`` or more).
     Null and empty texts have no candidates; repeated strings are reported
     wherever they stand.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("path"),
                        F.col("text").cast("string").alias("text"))
-    found = cut_lineage(with_features(candidates(docs), dictionary(docs)))
-    judged = judge(found, found.withColumn("label", sure_label()) if labelled is None else labelled)
+    words = dictionary(docs)
+    found = cut_lineage(with_features(candidates(docs), words))
+    judged = judge(found, example_labels(docs.sparkSession, words) if labelled is None else labelled)
     return judged.select("doc_id", "start", "value", "probability", (F.col("probability") >= least).alias("is_secret"))
 
 
