@@ -18,7 +18,8 @@ if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 QUERY_MODULES = ["tillpulse.plans.sales", "tillpulse.plans.members", "tillpulse.plans.catalog",
-                 "tillpulse.plans.telemetry", "tillpulse.plans.warehouse"]
+                 "tillpulse.plans.telemetry", "tillpulse.plans.warehouse", "tillpulse.plans.refrigeration",
+                 "tillpulse.plans.recommendations"]
 
 
 def find_query(name: str):
