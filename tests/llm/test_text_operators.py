@@ -138,6 +138,28 @@ def test_single_copies_with_every_fifth_word_replaced_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
 
 
+@pytest.mark.parametrize("most_docs", [1000, 5])
+def test_leaks_match_an_alignment_of_every_pair(spark, most_docs):
+    rng = random.Random(14)
+    phrase = prose(rng, 5)
+    items = [prose(rng, 12) + " " + phrase + " " + prose(rng, rng.randint(3, 20)) for _ in range(6)]
+    texts = [prose(rng, 30) + " " + phrase + " " + prose(rng, 30) for _ in range(20)]
+    texts += [prose(rng, 20) + " " + edited(rng, items[i % 6], i / 60) + " " + phrase for i in range(24)] + [None, "", phrase]
+    split = lambda t: [hash(w) for w in re.findall(r"\w+", (t or "").lower())]
+    want = {(d, i): score for d, t in enumerate(texts) for i, item in enumerate(items) if t
+            for score in [decontamination.align(np.array(split(item)), np.array(split(t)))[0] / len(split(item))] if score >= 0.5}
+    frame = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated_passages(docs_frame(spark, texts), frame, most_docs=most_docs).collect()
+    assert len(want) >= 20 and {(r.doc_id, r.item_id): r.score for r in found} == pytest.approx(want)
+
+
+def test_a_common_phrase_starts_no_alignment():
+    hits = [(0, 0, 4, False), (0, 0, 5, False), (0, 1, 4, True), (1, 0, 4, False), (1, 0, 20, False), (2, 1, 0, False)]
+    row, item, at, rare = (np.array(x) for x in zip(*hits))
+    got = decontamination.worth_aligning(row, item, at, rare, np.full(6, 10.0))
+    assert got.tolist() == [False, False, True, True, True, False]
+
+
 def test_an_item_without_its_first_words_is_found_in_a_table_of_one_row(spark):
     item = prose(random.Random(13), 30)
     frame = spark.createDataFrame([(5, item)], "item_id long, text string")

@@ -1,9 +1,11 @@
 """Benchmark decontamination: find documents that hold whole, edited or paraphrased test items.
 
-All word n-grams of the test items are the seeds, so a copy is found as long as
-one run of n words is left unchanged. Around each hit the passage is aligned
-with the item by Smith-Waterman over words, which tolerates replaced, added and
-missing words. Passages that share too few words with the item are not aligned.
+The word n-grams of the test items are the seeds. One rare n-gram is enough to
+look closer; n-grams that many documents hold, such as common phrases, count
+only if those found stretch over a good part of the item. Around each hit the
+passage is aligned with the item by Smith-Waterman over words, which tolerates
+replaced, added and missing words. Passages that share too few words with the
+item are not aligned.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ class Seeds:
     def __init__(self, grams: np.ndarray, item: np.ndarray, at: np.ndarray):
         order = np.argsort(grams, kind="stable")
         self.grams, self.item, self.at = grams[order], item[order], at[order]
+        self.rare = np.ones(len(grams), dtype=bool)
         self.known = np.unique(self.grams)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[(self.known & np.uint64(0xFFFFF)).astype(np.int64)] = True
@@ -61,7 +64,39 @@ class Seeds:
         return near[self.known[place] == grams[near]]
 
 
-def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -> DataFrame:
+def common_grams(docs: DataFrame, seeds: Seeds, n: int, most: int) -> np.ndarray:
+    """Seeds that stand in more than ``most`` documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds.known), dtype=np.int64)
+        for batch in batches:
+            for _, _, found in word_blocks(batch.column(0)):
+                grams, at = found.grams(n)
+                hit = seeds.hits(grams)
+                gram = np.searchsorted(seeds.known, grams[hit])
+                held = np.unique(found.row[at[hit]] * len(total) + gram)
+                total += np.bincount(held % max(len(total), 1), minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["gram", "docs"])
+
+    common = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")) \
+        .where(F.col("docs") > most).select("gram").toArrow().column(0).to_numpy()
+    return seeds.known[common]
+
+
+def worth_aligning(row: np.ndarray, item: np.ndarray, at: np.ndarray, rare: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Which hits to look at closer, for hits sorted by document and item.
+
+    All hits of a document and item count if one of them is ``rare``, or if the
+    places ``at`` which the item holds them lie ``need`` words or more apart.
+    """
+    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(item) != 0)))
+    apart = np.maximum.reduceat(at, first) - np.minimum.reduceat(at, first)
+    good = np.logical_or.reduceat(rare, first) | (apart >= need[first])
+    return np.repeat(good, np.diff(np.append(first, len(row))))
+
+
+def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float, most_docs: int) -> DataFrame:
     """Alignments of ``items`` with the documents that score ``least`` or more."""
     words = find_words(*text_bytes(pa.array([text for _, text in items], pa.string())))
     cut = np.searchsorted(words.row, np.arange(len(items) + 1))
@@ -69,6 +104,8 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
     ids = np.array([i for i, _ in items], dtype=np.int64)
     grams, at = words.grams(n)
     seeds = Seeds(grams, words.row[at], at - cut[words.row[at]])
+    seeds.rare = ~np.isin(seeds.grams, common_grams(docs, seeds, n, most_docs))
+    need = least * np.diff(cut) - n
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +125,9 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
                 row, item, begin = found.row[word], seeds.item[seed], word - seeds.at[seed]
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 reach: dict[tuple[int, int], int] = {}
-                for k in np.lexsort((begin, item, row)):
+                order = np.lexsort((begin, item, row))
+                place = seed[order]
+                for k in order[worth_aligning(row[order], item[order], seeds.at[place], seeds.rare[place], need[item[order]])]:
                     key, sequence = (int(row[k]), int(item[k])), sequences[item[k]]
                     slack = len(sequence) // 2 + n
                     if key in reach and begin[k] <= reach[key]:
@@ -113,7 +152,7 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], n: int, least: float) -
 
 
 def contaminated_passages(docs: DataFrame, items: DataFrame, n: int = 3, least: float = 0.5,
-                          most_chars: int = 20_000_000) -> DataFrame:
+                          most_docs: int = 1000, most_chars: int = 20_000_000) -> DataFrame:
     """Documents that hold test items, with an alignment score.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -123,9 +162,13 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, n: int = 3, least:
     the document up to the passage's end). Items of fewer than ``n`` words, null
     and empty texts match nothing; of repeated items each is reported.
 
+    An n-gram in more than ``most_docs`` documents is common. A passage is missed
+    if every n-gram it shares with the item is common and they all lie within
+    less than ``least`` of the item.
+
     The items are handed to all tasks in portions of up to ``most_chars``
     characters (or one item), so any number of items works in bounded memory;
-    the documents are read once per portion.
+    the documents are read twice per portion, first to count the n-grams.
     """
     docs = id_and_text(docs)
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
@@ -137,7 +180,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, n: int = 3, least:
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(portions)) == portion)
         rows = [(r.item_id, r.text) for r in part.orderBy("item_id", "text").collect()]
         if rows or found is None:
-            here = _scan(docs, rows, n, least)
+            here = _scan(docs, rows, n, least, most_docs)
             found = here if found is None else found.unionByName(here)
     return found
 
