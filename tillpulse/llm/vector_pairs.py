@@ -55,7 +55,7 @@ class CoverTree:
     products: scattered vectors have no near neighbours that a ball could hold.
     """
 
-    def __init__(self, vectors: np.ndarray, least: int = 64):
+    def __init__(self, vectors: np.ndarray, least: int = 16):
         self.vectors, self.least = vectors, least
         self.compact = vectors.astype(np.float32)
         self.root = self._cover(np.arange(len(vectors)), vectors[0], 2.0)
@@ -63,42 +63,58 @@ class CoverTree:
     def _cover(self, rows: np.ndarray, centre: np.ndarray, radius: float) -> Node:
         reach = float(distances(self.vectors[rows], centre[None, :]).max())
         children: list[Node] = []
-        if len(rows) >= 4 * self.least and reach > _SLACK:
-            open_ = rows
-            for pivot in rows[::4 * self.least]:
-                middle = self.vectors[pivot]
-                near = distances(self.vectors[open_], middle[None, :])[:, 0] <= radius / 2
-                if np.count_nonzero(near) >= self.least:
-                    children.append(self._cover(open_[near], middle, radius / 2))
-                    open_ = open_[~near]
+        if len(rows) >= 2 * self.least and reach > _SLACK:
+            open_, found = rows, True
+            while found:  # rows whose ball no pivot hit get another try, as long as balls turn up
+                found = False
+                for pivot in open_[::self.least]:
+                    near = distances(self.compact[open_], self.compact[pivot][None, :])[:, 0] <= radius / 2
+                    if np.count_nonzero(near) >= self.least:
+                        children.append(self._cover(open_[near], self.vectors[pivot], radius / 2))
+                        open_, found = open_[~near], True
             if children and len(open_):
                 rest = float(distances(self.vectors[open_], centre[None, :]).max())
                 children.append(Node(centre, rest, open_, []))
         return Node(centre, reach, rows, children)
 
 
-def dual_traversal(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Portions of all pairs (row of ``a``, row of ``b``) whose cosine is ``cosine`` or more."""
+def near_nodes(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[Node, Node]]:
+    """Pairs of childless nodes that may hold vectors with this cosine; of a tree with itself, each pair once."""
     near = np.sqrt(2.0 - 2.0 * cosine) + _SLACK
     open_ = [(a.root, b.root)]
     while open_:
         p, q = open_.pop()
-        if np.linalg.norm(p.centre - q.centre) > near + p.reach + q.reach:
+        if p is q:
+            open_ += [(one, other) for i, one in enumerate(p.children) for other in p.children[i:]]
+        elif np.linalg.norm(p.centre - q.centre) > near + p.reach + q.reach:
             continue
-        if p.children and (p.reach >= q.reach or not q.children):
+        elif p.children and (p.reach >= q.reach or not q.children):
             open_ += [(child, q) for child in p.children]
         elif q.children:
             open_ += [(p, child) for child in q.children]
-        else:
-            right = b.compact[q.rows].T
-            for at in range(0, len(p.rows), 500):
-                rows = p.rows[at:at + 500]
-                # Single precision finds the candidates, double precision decides.
-                i, j = np.nonzero(a.compact[rows] @ right >= np.float32(cosine - 1e-4))
-                for first in range(0, len(i), 50_000):
-                    s, t = rows[i[first:first + 50_000]], q.rows[j[first:first + 50_000]]
-                    linked = np.einsum("ij,ij->i", a.vectors[s], b.vectors[t]) >= cosine
-                    yield s[linked], t[linked]
+        if not p.children and not q.children:
+            yield p, q
+
+
+def dual_traversal(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of all pairs (row of ``a``, row of ``b``) whose cosine is ``cosine`` or more.
+
+    A tree with itself gives each pair of different rows once.
+    """
+    for p, q in near_nodes(a, b, cosine):
+        right = b.compact[q.rows].T
+        for at in range(0, len(p.rows), 500):
+            rows, others = p.rows[at:at + 500], q.rows
+            if p is q:
+                others = others[at:]
+            # Single precision finds the candidates, double precision decides.
+            i, j = np.nonzero(a.compact[rows] @ right[:, -len(others):] >= np.float32(cosine - 1e-4))
+            if p is q:
+                i, j = i[i < j], j[i < j]
+            for first in range(0, len(i), 50_000):
+                s, t = rows[i[first:first + 50_000]], others[j[first:first + 50_000]]
+                linked = np.einsum("ij,ij->i", a.vectors[s], b.vectors[t]) >= cosine
+                yield s[linked], t[linked]
 
 
 def _join_blocks(cosine: float):
@@ -114,8 +130,6 @@ def _join_blocks(cosine: float):
             tree = CoverTree(vectors[one])
             for i, j in dual_traversal(tree, tree if low == high else CoverTree(vectors[other]), cosine):
                 i, j = one[i], other[j]
-                if low == high:
-                    i, j = i[i < j], j[i < j]
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j, copies[i])
                 forest.link(i, j)
