@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpulse.llm.columns import id_and_text
+from tillpulse.session import cut_lineage
 from tillpulse.sources.tables import load_table
 
 #: Letters share vectors by code point modulo a prime, which keeps the letters of one script apart.
@@ -111,9 +112,9 @@ def train_prototypes(texts: DataFrame, dimensions: int = 1024) -> dict[str, np.n
 
 
 def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs``, from ``doc_id`` and ``text`` alone.
+    """``(doc_id, lang_pred, score, n_chars)`` for every row of ``docs``, from ``doc_id`` and ``text`` alone.
 
-    ``score`` is the cosine with the best prototype, at least 0. Null texts,
+    ``n_chars`` is the text's length (null: 0). ``score`` is the cosine with the best prototype, at least 0. Null texts,
     texts without letters and, without prototypes, all texts are ``und`` with
     score 0. Ties go to the language first in alphabetical order.
     """
@@ -131,10 +132,11 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
                 cosine = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
                 best[lettered] = cosine[lettered].argmax(axis=1)
                 score[lettered] = np.clip(cosine[lettered].max(axis=1), 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)],
-                                             names=["doc_id", "lang_pred", "score"])
+            length = pc.fill_null(pc.utf8_length(batch.column(1)), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score), length],
+                                             names=["doc_id", "lang_pred", "score", "n_chars"])
 
-    return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double, n_chars long")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -154,6 +156,29 @@ def identify_languages(docs: DataFrame, dimensions: int = 1024) -> DataFrame:
     return predict_language(docs, prototypes).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def in_known_language(docs: DataFrame, lowest_share: float = 0.001, dimensions: int = 1024) -> DataFrame:
+    """``doc_id`` of every document written in one of the languages that ``docs`` has labels for.
+
+    Texts in another language, or in none, resemble no prototype. Short texts
+    score lower than long ones, so the limit depends on length: it is half the
+    score that all but ``lowest_share`` of the labelled documents reach, among
+    texts whose length has the same binary magnitude.
+    Where no such document exists, the limit of the next shorter texts holds, or
+    none if there are none. Null texts and texts
+    without letters are in no language; neither is any text if nothing is labelled.
+    """
+    prototypes = train_prototypes(docs.where(~held_out()).select("text", "lang"), dimensions)
+    magnitude = F.length(F.bin("n_chars"))
+    labelled = cut_lineage(predict_language(docs.where("lang is not null"), prototypes).where("lang_pred != 'und'"))
+    others = predict_language(docs.where("lang is null"), prototypes).where("lang_pred != 'und'")
+    limits = labelled.groupBy(magnitude.alias("magnitude")) \
+        .agg((F.percentile_approx("score", lowest_share, 100_000) / 2).alias("least")).collect()
+    least = F.lit(0.0)
+    for limit in sorted(limits):
+        least = F.when(magnitude >= limit.magnitude, limit.least).otherwise(least)
+    return labelled.unionByName(others).where(F.col("score") >= least).select("doc_id")
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted language of every document."""
     return identify_languages(load_table(spark, tables, "documents"))
