@@ -23,13 +23,14 @@ def test_asof_join_matches_brute_force(spark):
     right += [(1, right[0][1], 1000, 1000.0)]
     left = [(i, rnd.choice([1, 2, 3, 4, None]), T0 + dt.timedelta(hours=rnd.randrange(-24, 24 * 12)))
             for i in range(300)]
-    left += [(999, 1, right[0][1])]
+    left += [(999, 1, right[0][1]), (1000, 1, None), (1001, None, None)]
+    right += [(1, None, 1001, 1001.0), (None, T0, 1002, 1002.0)]
     r = spark.createDataFrame(right, "k long, ts timestamp, id long, price double")
     lt = spark.createDataFrame(left, "lid long, k long, ts timestamp")
     got = {row.lid: (row.id, row.price) for row in
            asof_join(lt, r, "k", "ts", "ts", "id", ["id", "price"]).collect()}
     for lid, k, ts in left:
-        cands = [x for x in right if x[0] == k and x[1] <= ts]
+        cands = [x for x in right if k and ts and x[0] == k and x[1] and x[1] <= ts]
         best = max(cands, key=lambda x: (x[1], x[2])) if cands else None
         assert got[lid] == ((best[2], best[3]) if best else (None, None)), lid
     assert len(got) == len(left)

@@ -131,13 +131,15 @@ def asof_join(
     right_ts: str,
     right_tiebreak: str,
     right_cols: Sequence[str],
-    bucket: str = "1 day",
+    bucket_seconds: int = 86_400,
 ) -> DataFrame:
     """For each left row, the right row with the same ``by`` value and the greatest
-    ``(right_ts, right_tiebreak)`` with ``right_ts <= left_ts``; null when none.
+    ``(right_ts, right_tiebreak)`` with ``right_ts <= left_ts``; null when none,
+    or if the left row's key or time is null.
 
     Left and right rows are unioned and ordered inside ``(by, time bucket)``
-    partitions, so a hot ``by`` value is split by time. A left row that finds
+    partitions, so a hot ``by`` value is split by time; rows without a key are
+    spread by their own time, since they find nothing. A left row that finds
     no right row in its own bucket takes the latest right row of an earlier
     bucket, from a small per-bucket summary. Adds ``right_cols`` to ``left``.
     """
@@ -146,13 +148,14 @@ def asof_join(
                        *[F.col(c).alias(c) for c in right_cols])
 
     def bucket_of(c: str) -> Column:
-        return F.window(F.col(c), bucket).start
+        micros = F.unix_micros(F.col(c).cast("timestamp"))
+        return F.when(F.col("_by").isNull(), micros).otherwise(F.floor(micros / (bucket_seconds * 1_000_000)))
 
     lpart = left.select(
         F.struct(*[F.col(c) for c in lcols]).alias("_l"), F.col(by).alias("_by"),
         F.col(left_ts).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_tb"),
     )
-    rpart = right.where(F.col(by).isNotNull()).select(
+    rpart = right.where(F.col(by).isNotNull() & F.col(right_ts).isNotNull()).select(
         F.col(by).alias("_by"), F.col(right_ts).alias("_t"), F.lit(0).alias("_kind"),
         F.col(right_tiebreak).cast("long").alias("_tb"), rstruct.alias("_r"),
     )
