@@ -39,10 +39,11 @@ def _best_of_block(top: int):
     """Scores one block of members against one block of products and keeps each member's best."""
 
     def score(baskets: pa.Table, sims: pa.Table) -> pa.Table:
-        products, column = np.unique(sims["product_id"].to_numpy(), return_inverse=True)
-        known, row = np.unique(sims["bought"].to_numpy(), return_inverse=True)
+        products, known = (np.sort(sims[name].unique().to_numpy()) for name in ("product_id", "bought"))
         table = np.zeros((len(known) + 1, len(products)))  # the last row stands for products like no other
-        table[row, column] = sims["sim"].to_numpy()
+        for part in sims.to_batches(max_chunksize=100_000):  # small parts, since there are far more pairs than products
+            row, column = np.searchsorted(known, part["bought"]), np.searchsorted(products, part["product_id"])
+            table[row, column] = part["sim"]
         order = np.argsort(baskets["member_id"].to_numpy(), kind="stable")
         member, bought = baskets["member_id"].to_numpy()[order], baskets["bought"].to_numpy()[order]
         row = np.searchsorted(known, bought)
