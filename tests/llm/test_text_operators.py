@@ -200,6 +200,12 @@ def test_backoff_scores_match_direct_counts(spark, texts, least_share):
         assert got[i].score == (pytest.approx(score / len(ws), abs=1e-5) if ws else None)
 
 
+def test_backoff_scores_deal_out_bigrams_once(spark, texts):
+    plan = lm_scores.stupid_backoff_scores(docs_frame(spark, texts))._jdf.queryExecution().executedPlan().toString()
+    # one reading each for the words alone, the bigrams of common words and those with a rare word
+    assert plan.count("MapInArrow") == 3
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     parts = {"aa": "ka to mi ra shi no".split(), "bb": "the ing er stru ond wh".split(), "cc": "été ais eux ou que ré".split()}

@@ -4,8 +4,9 @@ A word bigram scores ``count(v w) / count(v)`` if other documents hold it too,
 else 0.4 times the word's own share of the corpus. The counts cover all
 documents and all words. Common words carry a small number in place of their
 hash and have their count at hand in every task; the counts of all other words
-stay in a table partitioned by word. The bigram table is partitioned by bigram
-and joined to the documents' bigrams, and the logarithms are summed per document.
+stay in a table partitioned by word. The documents' bigrams are sorted and
+counted by bigram, and the logarithms are summed per document. A bigram of two
+common words is one number, which is small to store and quick to sort.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpulse.llm.columns import id_and_text
@@ -25,6 +26,10 @@ from tillpulse.sources.tables import load_table
 BACKOFF = 0.4
 #: Set in all word hashes, which makes them negative numbers, unlike the places of common words.
 _SIGN = np.uint64(1 << 63)
+#: Bits for the place of a common word; two places and the rows of a block fit one number.
+_PLACE_BITS = 20
+#: Stands before the first word of a text; no common word has this place.
+_START = 1 << _PLACE_BITS
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -49,6 +54,22 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, fresh, np.diff(np.append(fresh, len(order))).astype(np.int32)
 
 
+def _number_runs(row: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of an ascending ``row`` and a ``number`` made of two places, and the count of each."""
+    fresh = np.diff(row, prepend=-1) != 0
+    rows = row[fresh]
+    both = np.sort((np.cumsum(fresh) - 1 << 2 * _PLACE_BITS) | number)
+    fresh = np.flatnonzero(np.diff(both, prepend=-1))
+    n = np.diff(np.append(fresh, len(both))).astype(np.int32)
+    return rows[both[fresh] >> 2 * _PLACE_BITS], both[fresh] & (1 << 2 * _PLACE_BITS) - 1, n
+
+
+def _counted(grams: DataFrame, *key: str) -> DataFrame:
+    """``grams (*key, id, n)`` with the count of each bigram in all documents and the number of its holders."""
+    same = Window.partitionBy(*key)
+    return grams.withColumns({"all": F.sum("n").over(same), "holders": F.count("id").over(same)})
+
+
 def stupid_backoff_scores(docs: DataFrame, least_share: float = 1e-6) -> DataFrame:
     """Mean log10 score per word of every document.
 
@@ -58,14 +79,14 @@ def stupid_backoff_scores(docs: DataFrame, least_share: float = 1e-6) -> DataFra
     ``score``, which is null for null texts and texts without words. Copies
     support each other's bigrams.
 
-    Words that make up ``least_share`` or more of all words, at most
-    ``1 / least_share``, are looked up inside the tasks and the others by
-    joins. This changes the speed, not the scores.
+    Words that make up ``least_share`` or more of all words, and at least one
+    in a million, are looked up inside the tasks and the others by joins. This
+    changes the speed, not the scores.
     """
     docs = id_and_text(docs)
     counts = cut_lineage(word_counts(docs))
     total = max(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], 1)
-    is_common = F.col("n") >= F.lit(least_share * total)
+    is_common = F.col("n") >= F.lit(max(least_share, 1e-6) * total)
     common = counts.where(is_common).toPandas()
     known = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
@@ -93,22 +114,27 @@ def stupid_backoff_scores(docs: DataFrame, least_share: float = 1e-6) -> DataFra
                     batch.column(0).slice(first, last - first), pa.array(n), pa.array(sizes + n * unit),
                 ], names=["id", "n_words", "alone"])
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grams(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Row, word before and word of every word of a batch."""
+        for first, _, row, code in coded(batch):
+            before = np.roll(code, 1)
+            before[np.diff(row, prepend=-1) != 0] = _START
+            yield first, row, before, code
+
+    def common_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, row, code in coded(batch):
-                far = code < 0
-                row, code = row[far], code[far]
-                order, fresh, n = _runs(row, code)
-                at = order[fresh]
+            for first, row, v, w in grams(batch):
+                at = np.flatnonzero((v >= 0) & (v != _START) & (w >= 0))
+                row, gram, n = _number_runs(row[at], v[at] << _PLACE_BITS | w[at])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(code[at]), batch.column(0).take(pa.array(first + row[at])), pa.array(n),
-                ], names=["word", "id", "n"])
+                    pa.array(gram), batch.column(0).take(pa.array(first + row)), pa.array(n),
+                ], names=["gram", "id", "n"])
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, row, code in coded(batch):
-                at = np.flatnonzero(row[1:] == row[:-1])
-                row, v, w = row[at], code[at], code[at + 1]
+            for first, row, v, w in grams(batch):
+                at = np.flatnonzero((v < 0) | (w < 0))
+                row, v, w = row[at], v[at], w[at]
                 order, fresh, n = _runs(row, v, w)
                 at = order[fresh]
                 yield pa.RecordBatch.from_arrays([
@@ -117,32 +143,36 @@ def stupid_backoff_scores(docs: DataFrame, least_share: float = 1e-6) -> DataFra
 
     texts = docs.select("id", "text")
     base = texts.mapInArrow(alone, "id long, n_words long, alone double")
-    # All uses of the bigrams below read the same columns of the same rows, so they are dealt out once;
-    # the second condition on the table always holds and makes every use read the counts.
-    pairs = texts.mapInArrow(grams, "v long, w long, id long, n int") \
-        .where("v is not null and w is not null and id is not null").repartition("v", "w")
-    table = pairs.groupBy("v", "w").agg(F.sum("n").alias("all"), F.count("id").alias("holders")) \
-        .where((F.col("holders") > 1) & (F.col("all") >= F.col("holders")))
     sizes = docs.sparkSession.createDataFrame(pa.table({"place": np.arange(len(known)), "size": size}))
     before = F.broadcast(sizes.select(F.col("place").alias("v"), F.col("size").alias("v_size")))
     after = F.broadcast(sizes.select(F.col("place").alias("w"), F.col("size").alias("w_size")))
-    far = table.select("v", "w", F.explode(F.filter(F.array("v", "w"), lambda x: x < 0)).alias("word")) \
-        .join(rare, "word").groupBy("v", "w").agg(F.sum("size").alias("far_size"))
     # A seen bigram scores all / v_n in place of the second word's score alone.
-    gain = F.log10("all") - unit
-    for known_size in ("v_size", "w_size", "far_size"):
-        gain = gain - F.coalesce(known_size, F.lit(0.0))
-    gains = table.join(before, "v", "left").join(after, "w", "left").join(far, ["v", "w"], "left") \
-        .select("v", "w", gain.cast("float").alias("gain"))
-    seen = pairs.join(gains, ["v", "w"]).groupBy("id").agg(
-        F.sum(F.col("gain") * F.col("n")).alias("gain"), F.sum("n").alias("n_seen"))
-    single = texts.mapInArrow(rare_words, "word long, id long, n int").join(rare, "word") \
-        .groupBy("id").agg(F.sum(F.col("size") * F.col("n")).alias("rare"))
-    return base.join(seen, "id", "left").join(single, "id", "left").select(
+    gain = F.log10("all") - unit - F.coalesce("v_size", F.lit(0.0)) - F.coalesce("w_size", F.lit(0.0))
+
+    common_seen = _counted(texts.mapInArrow(common_grams, "gram long, id long, n int"), "gram") \
+        .where("holders > 1") \
+        .withColumns({"v": F.shiftright("gram", _PLACE_BITS), "w": F.col("gram") % (1 << _PLACE_BITS)}) \
+        .join(before, "v").join(after, "w") \
+        .select("id", (gain * F.col("n")).alias("gain"), F.col("n").alias("n_seen"))
+
+    # The count of a rare word matters once at most: of the first word if the bigram is seen, else of the second.
+    is_seen = (F.col("holders") > 1) & (F.col("v") != _START)
+    rare_scored = _counted(texts.mapInArrow(rare_grams, "v long, w long, id long, n int"), "v", "w") \
+        .join(before, "v", "left").join(after, "w", "left") \
+        .select("id", F.when(is_seen & (F.col("v") < 0), F.col("v")).otherwise(F.col("w")).alias("word"),
+                F.when(~is_seen, F.col("n")).when(F.col("v") < 0, -F.col("n")).otherwise(0).alias("times"),
+                F.when(is_seen, gain * F.col("n")).otherwise(0.0).alias("gain"),
+                F.when(is_seen, F.col("n")).otherwise(0).alias("n_seen")) \
+        .where("word < 0").join(rare, "word") \
+        .select("id", (F.col("gain") + F.col("size") * F.col("times")).alias("gain"), "n_seen")
+
+    gains = common_seen.unionAll(rare_scored).groupBy("id").agg(
+        F.sum("gain").alias("gain"), F.sum("n_seen").alias("n_seen"))
+    return base.join(gains, "id", "left").select(
         F.col("id").alias("doc_id"), "n_words",
         F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
-        F.when(F.col("n_words") > 0, (F.col("alone") + F.coalesce("rare", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0)))
-               / F.col("n_words")).alias("score"))
+        F.when(F.col("n_words") > 0, (F.col("alone") + F.coalesce("gain", F.lit(0.0))) / F.col("n_words"))
+        .alias("score"))
 
 
 def document_lm_scores(spark: SparkSession, tables: str) -> DataFrame:
